@@ -28,7 +28,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]").astype(str)
         else:
-            out[c] = s.map(_scalar)
+            out[c] = pd.Series([_scalar(v) for v in s], dtype=object, index=out.index)
     return out
 
 
