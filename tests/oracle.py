@@ -26,14 +26,17 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype(str)
+            out[c] = pd.Series(
+                [None if pd.isna(v) else str(v) for v in s.astype("datetime64[us]")],
+                dtype=object, index=out.index,
+            )
         else:
             out[c] = pd.Series([_scalar(v) for v in s], dtype=object, index=out.index)
     return out
 
 
 def _scalar(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
