@@ -27,7 +27,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = pd.Series(
-                [None if pd.isna(v) else str(v) for v in s.astype("datetime64[us]")],
+                [None if pd.isna(v) else str(v).removesuffix(" 00:00:00") for v in s.astype("datetime64[us]")],
                 dtype=object, index=out.index,
             )
         else:
