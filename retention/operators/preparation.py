@@ -62,3 +62,11 @@ def prepared_exports(train: DataFrame, test: DataFrame) -> DataFrame:
         .select(F.lit("train").alias("file"), "*")
         .unionByName(prepared_rows(test).select(F.lit("test").alias("file"), "*"))
     )
+
+
+def prepare_features(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Key and the 13 model features of unlabelled rows (live snapshots)."""
+    cols = [F.col(key)]
+    for name in PREPARED_FEATURES:
+        cols.append(flag_value(name).alias(name) if name in FLAGS else F.col(name).cast("double").alias(name))
+    return df.select(*cols)
