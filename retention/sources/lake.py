@@ -17,6 +17,7 @@ import tempfile
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -99,3 +100,50 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 def write_version(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as version ``version``; rewriting a version replaces it."""
     df.write.mode("overwrite").parquet(f"{table}/v={version}")
+
+
+def committed_before(spark: SparkSession, table: str, version: int) -> int | None:
+    """The newest committed version older than ``version``."""
+    older = [v for v in versions(spark, table) if v < version]
+    return older[-1] if older else None
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def upsert_version(
+    spark: SparkSession,
+    table: str,
+    updates: DataFrame,
+    keys: list[str],
+    version: int,
+    removed_keys: DataFrame | None = None,
+) -> int | None:
+    """Write version ``version`` of ``table``: the previous committed
+    version without the rows whose keys are updated or removed, plus
+    ``updates``. Keys compare NULL-safe.
+
+    Replaying the same version recomputes it from the same predecessor and
+    overwrites it, so a micro-batch retried after a failure is applied once.
+    Returns the predecessor version.
+    """
+    removed = (removed_keys if removed_keys is not None else updates.select(*keys)).distinct()
+    previous = committed_before(spark, table, version)
+    if previous is None:
+        merged = updates
+    else:
+        prev = spark.read.schema(updates.schema).parquet(f"{table}/v={previous}").alias("p")
+        cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+        kept = prev.join(removed.alias("r"), cond, "left_anti")
+        merged = kept.unionByName(updates)
+    write_version(merged, table, version)
+    return previous
+
+
+def read_current_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
+    v = current_version(spark, table)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/v={v}")
