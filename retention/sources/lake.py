@@ -39,9 +39,20 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+NAMESPACE_CONF = "spark.retention.namespace"
+
+
 def workspace(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
-    """Output folder of one job, separate per input folder."""
-    parts = [shared_root(spark), "retention", job]
+    """Output folder of one job, separate per input folder.
+
+    The optional session setting ``spark.retention.namespace`` keeps runs
+    apart, for example a benchmark from production tables.
+    """
+    parts = [shared_root(spark), "retention"]
+    namespace = spark.conf.get(NAMESPACE_CONF, None)
+    if namespace:
+        parts.append(namespace)
+    parts.append(job)
     if data_dir is not None:
         parts.append(hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
     return "/".join(p.rstrip("/") for p in parts)

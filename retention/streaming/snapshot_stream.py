@@ -27,6 +27,9 @@ from retention.sources.schemas import SNAPSHOT_SCHEMA
 from retention.sources.tables import stream_table
 
 FEED = "account_snapshots"
+# Part of every checkpoint path: a changed streaming plan starts new state
+# instead of resuming state written by an incompatible plan.
+STATE_VERSION = 1
 _ORDER = ["snapshot_at", "received_at", "snapshot_id"]
 
 
@@ -66,7 +69,7 @@ def _start(stream: DataFrame, writer, checkpoint: str, mode: str) -> StreamingQu
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> str:
-    return lake.workspace(spark, job, data_dir)
+    return lake.workspace(spark, f"{job}-v{STATE_VERSION}", data_dir)
 
 
 # --- ingest -----------------------------------------------------------------
