@@ -163,12 +163,15 @@ def score_totals(
     per_score = scored.groupBy(*keys, F.col(score).alias("score")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
-    fractions = [i / ranges for i in range(1, ranges)]
-    bounds = per_score.groupBy(*keys).agg(F.percentile_approx("score", fractions, 1000).alias("_bounds"))
-    # One row per group holding a fixed-size array: a bounded broadcast.
-    bucketed = per_score.join(F.broadcast(bounds), keys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("score")))
-    ).drop("_bounds")
+    if ranges <= 1:
+        bucketed = per_score.withColumn("_bucket", F.lit(0))
+    else:
+        fractions = [i / ranges for i in range(1, ranges)]
+        bounds = per_score.groupBy(*keys).agg(F.percentile_approx("score", fractions, 1000).alias("_bounds"))
+        # One row per group holding a fixed-size array: a bounded broadcast.
+        bucketed = per_score.join(F.broadcast(bounds), keys).withColumn(
+            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("score"))), F.lit(0))
+        ).drop("_bounds")
     per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     above = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
