@@ -61,8 +61,19 @@ def valid_versions(snapshots: DataFrame) -> DataFrame:
 def arrival_report(snapshots: DataFrame, late_after: float = 3600.0) -> DataFrame:
     """Per UTC day of snapshot_at: messages, late ones, longest delay and
     restated messages (received after another version of the same account
-    and snapshot_at)."""
-    unique = snapshots.dropDuplicates(["snapshot_id"])
+    and snapshot_at).
+
+    Copies of a message share its account and snapshot_at, so one hash
+    partitioning on those two columns serves the de-duplication, the
+    restatement window and the per-row flags; only the small per-day
+    aggregation shuffles again.
+    """
+    clustered = snapshots.select("account_id", "snapshot_at", "snapshot_id", "received_at").repartition(
+        "account_id", "snapshot_at"
+    )
+    unique = clustered.groupBy("account_id", "snapshot_at", "snapshot_id").agg(
+        F.max("received_at").alias("received_at")
+    )
     first = Window.partitionBy("account_id", "snapshot_at")
     flagged = unique.select(
         utc_day("snapshot_at").alias("day"),
