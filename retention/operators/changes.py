@@ -8,9 +8,11 @@ its changes in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retention.operators.ordering import next_within_key
+
 IMAGE = ["state", "area_code", "account_length", "international_plan", "voice_mail_plan"]
 
 
@@ -55,11 +57,15 @@ def live_accounts(master: DataFrame) -> DataFrame:
 
 
 def version_history(changes: DataFrame) -> DataFrame:
-    """One version per insert or update, valid until the account's next change."""
-    unique = changes.dropDuplicates(["lsn"])
-    nxt = Window.partitionBy("account_id").orderBy("lsn")
+    """One version per insert or update, valid until the account's next change.
+
+    The next change is found with a range-partitioned sort rather than a
+    window per account, so an account with a huge share of the feed is
+    split across tasks.
+    """
+    unique = changes.dropDuplicates(["lsn"]).drop("note")
     return (
-        unique.withColumn("valid_to", F.lead("committed_at").over(nxt))
+        next_within_key(unique, "account_id", "lsn", "committed_at", "valid_to")
         .where(F.col("op") != "D")
         .select(
             "account_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention.functions.columns import KEY, NUMERIC_FEATURES, usable_condition
@@ -169,28 +169,34 @@ def population_stability(reference: DataFrame, live: DataFrame, features: list[s
     """PSI of each feature between a reference and a live population.
 
     Bins are equal-width on the reference range (two numbers per feature
-    reach the driver); shares are floored at 0.0001.
+    reach the driver); shares are floored at 0.0001. Row counts come out of
+    the same per-bin aggregation, so each side is read once more only.
     """
     lims = ranges(reference, features)
 
-    def shares(df: DataFrame, side: str) -> DataFrame:
+    def counts(df: DataFrame, side: str) -> DataFrame:
         binned = df.select(*[equal_width_bin(c, *lims[c], bins).alias(c) for c in features])
         long = long_form(binned, features, [], "feature", "bin")
-        counts = long.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(f"{side}_n"))
-        return counts
+        return long.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(f"{side}_n"))
 
-    ref_rows = reference.count()
-    live_rows = live.count()
     grid = [F.struct(F.lit(f).alias("feature"), F.lit(float(b)).alias("bin")) for f in features for b in range(bins)]
     cells = reference.sparkSession.range(1).select(F.explode(F.array(*grid)).alias("g")).select("g.*")
-    joined = cells.join(shares(reference, "ref"), ["feature", "bin"], "left").join(
-        shares(live, "live"), ["feature", "bin"], "left"
+    joined = cells.join(counts(reference, "ref"), ["feature", "bin"], "left").join(
+        counts(live, "live"), ["feature", "bin"], "left"
+    ).fillna(0, subset=["ref_n", "live_n"])
+    # The grid holds features x bins rows; totals per feature over it are cheap.
+    per_feature = Window.partitionBy("feature")
+    with_totals = joined.withColumns(
+        {"ref_rows": F.sum("ref_n").over(per_feature), "live_rows": F.sum("live_n").over(per_feature)}
+    )
+    p_ref = F.greatest(F.try_divide(F.col("ref_n"), F.col("ref_rows")), F.lit(0.0001))
+    p_live = F.greatest(F.try_divide(F.col("live_n"), F.col("live_rows")), F.lit(0.0001))
+    p_ref, p_live = F.coalesce(p_ref, F.lit(0.0001)), F.coalesce(p_live, F.lit(0.0001))
+    return with_totals.groupBy("feature").agg(
+        F.sum((p_live - p_ref) * F.log(p_live / p_ref)).alias("psi"),
+        F.max("ref_rows").cast("bigint").alias("ref_rows"),
+        F.max("live_rows").cast("bigint").alias("live_rows"),
     )
-    p_ref = F.greatest(F.coalesce(F.col("ref_n"), F.lit(0)) / F.lit(max(ref_rows, 1)), F.lit(0.0001))
-    p_live = F.greatest(F.coalesce(F.col("live_n"), F.lit(0)) / F.lit(max(live_rows, 1)), F.lit(0.0001))
-    return joined.groupBy("feature").agg(
-        F.sum((p_live - p_ref) * F.log(p_live / p_ref)).alias("psi")
-    ).select("feature", "psi", F.lit(ref_rows).cast("bigint").alias("ref_rows"), F.lit(live_rows).cast("bigint").alias("live_rows"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
