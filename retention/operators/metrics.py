@@ -146,7 +146,7 @@ def auc_hard(scored: DataFrame, label="label", prediction="prediction", by=()) -
 
 
 def score_totals(
-    scored: DataFrame, score="score", label="label", by=(), ranges: int = 64
+    scored: DataFrame, score="score", label="label", by=(), ranges: int = 256
 ) -> DataFrame:
     """Per distinct score: pos, neg, and running totals pos_ge, neg_ge of
     rows scoring at least as high, plus group totals P and N.
@@ -167,7 +167,8 @@ def score_totals(
         bucketed = per_score.withColumn("_bucket", F.lit(0))
     else:
         fractions = [i / ranges for i in range(1, ranges)]
-        bounds = per_score.groupBy(*keys).agg(F.percentile_approx("score", fractions, 1000).alias("_bounds"))
+        accuracy = max(10000, 100 * ranges)
+        bounds = per_score.groupBy(*keys).agg(F.percentile_approx("score", fractions, accuracy).alias("_bounds"))
         # One row per group holding a fixed-size array: a bounded broadcast.
         bucketed = per_score.join(F.broadcast(bounds), keys).withColumn(
             "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("score"))), F.lit(0))
@@ -246,7 +247,7 @@ def auc_from_totals(totals: DataFrame, by=()) -> DataFrame:
     )
 
 
-def auc_score(scored: DataFrame, score="score", label="label", by=(), ranges: int = 64) -> DataFrame:
+def auc_score(scored: DataFrame, score="score", label="label", by=(), ranges: int = 256) -> DataFrame:
     """Exact area under the ROC curve of continuous scores, ties half."""
     return auc_from_totals(score_totals(scored, score, label, by, ranges), by)
 

@@ -27,14 +27,15 @@ def test_files_load_writes_usable_rows_and_rerun_is_stable(spark):
     first = {r["file"]: r for r in rows(dq.account_files_load(spark, directory))}
     out = lake.workspace(spark, "account_files_load", directory)
     written = spark.read.parquet(f"{out}/accounts_train")
-    assert written.count() == first["train"]["rows_usable"]
-    assert written.distinct().count() == written.count()
+    n_written = written.count()
+    assert n_written == first["train"]["rows_usable"]
+    assert written.distinct().count() == n_written
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.where("file = 'train'").count() == first["train"]["rows_quarantined"]
     assert "failing_columns" in quarantine.columns
     again = {r["file"]: r for r in rows(dq.account_files_load(spark, directory))}
     assert again == first
-    assert spark.read.parquet(f"{out}/accounts_train").count() == written.count()
+    assert spark.read.parquet(f"{out}/accounts_train").count() == n_written
 
 
 def test_validation_lists_every_check_for_both_files(spark):
