@@ -167,3 +167,83 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared training rows the churn model did not see (its 20%)."""
+    _, holdout = sampling.split(ml.with_label(prepared_train(spark, data_dir)), 0.8, SEED)
+    return holdout
+
+
+def calibration_bands(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed churn per equal-width probability band."""
+    band = F.least(F.lit(bands - 1), F.floor(F.col("probability") * F.lit(float(bands)))).cast("int")
+    return (
+        scored.groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("label").alias("observed_rate"),
+        )
+        .select(
+            "band",
+            (F.col("band") / F.lit(float(bands))).alias("lower"),
+            ((F.col("band") + 1) / F.lit(float(bands))).alias("upper"),
+            F.col("rows").cast("bigint"),
+            "mean_probability",
+            "observed_rate",
+            (F.col("observed_rate") - F.col("mean_probability")).alias("gap"),
+        )
+    )
+
+
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved model's probabilities match observed churn on its
+    own holdout, per tenth of the probability range."""
+    model = saved_model(spark, data_dir)
+    return calibration_bands(ml.scored(model.transform(holdout_rows(spark, data_dir))))
+
+
+def live_score_drift(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Weekly distribution of live churn probabilities and its population
+    stability index against the first week of the feed.
+
+    Every valid snapshot version (latest received per account and
+    snapshot_at) with usable features is scored; weeks start on Monday,
+    UTC.
+    """
+    from retention.operators.snapshots import valid_versions
+    from retention.streaming.snapshot_stream import _scored
+
+    model = saved_model(spark, data_dir)
+    snapshots = valid_versions(read_table(spark, data_dir, "account_snapshots"))
+    scored = _scored(model, snapshots, ["snapshot_at"])
+    days = F.floor(F.unix_micros("snapshot_at") / F.lit(86400 * 10**6)).cast("int")
+    # 1970-01-01 was a Thursday: shift so weeks start on Monday.
+    week = F.date_from_unix_date(days - F.pmod(days + F.lit(3), F.lit(7)))
+    b = F.least(F.lit(bins - 1), F.floor(F.col("probability") * F.lit(float(bins)))).cast("int")
+    counts = scored.groupBy(week.alias("week"), b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("probability").alias("p")
+    )
+    # counts holds weeks x bins rows, so the windows below run on a small table.
+    per_week = Window.partitionBy("week")
+    shares = counts.withColumns(
+        {"rows": F.sum("n").over(per_week), "mass": F.sum("p").over(per_week)}
+    ).withColumn("share", F.col("n") / F.col("rows"))
+    first_week = shares.agg(F.min("week").alias("week")).join(shares, "week").select(
+        "bin", F.col("share").alias("first_share")
+    )
+    weeks = shares.select("week", "rows", "mass").distinct()
+    cells = weeks.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = (
+        cells.join(shares.select("week", "bin", "share"), ["week", "bin"], "left")
+        .join(F.broadcast(first_week), "bin", "left")
+        .fillna(0.0, subset=["share", "first_share"])
+    )
+    p_now = F.greatest(F.col("share"), F.lit(0.0001))
+    p_first = F.greatest(F.col("first_share"), F.lit(0.0001))
+    return full.groupBy("week").agg(
+        F.max("rows").cast("bigint").alias("rows"),
+        (F.max("mass") / F.max("rows")).alias("mean_probability"),
+        F.sum((p_now - p_first) * F.log(p_now / p_first)).alias("psi_vs_first"),
+    )

@@ -130,3 +130,20 @@ def test_model_comparisons(spark, d):
     for r in rows(roc.where("threshold IS NULL")):
         assert (r["fpr"], r["tpr"]) == (0.0, 0.0)
     assert roc.groupBy("model").agg(F.max("fpr").alias("f"), F.max("tpr").alias("t")).where("f < 1 OR t < 1").count() == 0
+
+
+def test_calibration_covers_the_holdout(spark, d):
+    bands = rows(training.churn_calibration(spark, d))
+    assert sum(r["rows"] for r in bands) == training.holdout_rows(spark, d).count()
+    for r in bands:
+        assert 0 <= r["band"] <= 9
+        assert r["lower"] <= r["mean_probability"] <= r["upper"]
+        assert 0.0 <= r["observed_rate"] <= 1.0
+
+
+def test_live_score_drift_starts_at_zero(spark, d):
+    weeks = sorted(rows(training.live_score_drift(spark, d)), key=lambda r: r["week"])
+    assert weeks[0]["psi_vs_first"] == pytest.approx(0.0, abs=1e-12)
+    assert all(r["psi_vs_first"] >= 0 and r["rows"] > 0 for r in weeks)
+    for r in weeks:
+        assert r["week"].weekday() == 0
