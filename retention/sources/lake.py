@@ -54,7 +54,8 @@ def workspace(spark: SparkSession, job: str, data_dir: str | None = None) -> str
         parts.append(namespace)
     parts.append(job)
     if data_dir is not None:
-        parts.append(hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
+        source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+        parts.append(hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12])
     return "/".join(p.rstrip("/") for p in parts)
 
 
@@ -71,6 +72,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")

@@ -48,7 +48,12 @@ def read_csv_export(
     With ``schema`` the types are declared; without it they are inferred,
     which costs an extra pass and can make two files disagree.
     """
-    reader = spark.read.option("header", True)
+    # Values are kept as written: stray spaces in flags are data to check.
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -56,6 +61,18 @@ def read_csv_export(
     return reader.csv(path)
 
 
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Rename headers such as 'Total day minutes' to 'total_day_minutes'.
+
+    Exports written with spaced, capitalised headers then match the declared
+    schemas; the values are untouched.
+    """
+    import re
+
+    names = [re.sub(r"[^0-9a-z]+", "_", c.strip().lower()).strip("_") for c in df.columns]
+    return df.toDF(*names)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -71,8 +88,9 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    from retention.sources.lake import is_folder
+
+    if is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-        os.path.dirname(path) or "."
-    )
+    parent, name = path.rstrip("/").rsplit("/", 1) if "/" in path else (".", path)
+    return reader.option("pathGlobFilter", name).parquet(parent)
