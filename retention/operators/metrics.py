@@ -168,8 +168,11 @@ def score_totals(
     else:
         fractions = [i / ranges for i in range(1, ranges)]
         accuracy = max(10000, 100 * ranges)
-        bounds = per_score.groupBy(*keys).agg(F.percentile_approx("score", fractions, accuracy).alias("_bounds"))
-        # One row per group holding a fixed-size array: a bounded broadcast.
+        sketch = per_score.groupBy(*keys).agg(F.percentile_approx("score", fractions, accuracy).alias("_bounds"))
+        # One row per group holding a fixed-size array. It is computed once
+        # and pinned as a local table: an approximate sketch may differ
+        # between evaluations, and every use must see the same boundaries.
+        bounds = scored.sparkSession.createDataFrame(sketch.collect(), sketch.schema)
         bucketed = per_score.join(F.broadcast(bounds), keys).withColumn(
             "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("score"))), F.lit(0))
         ).drop("_bounds")

@@ -26,6 +26,17 @@ from retention.sources import lake
 FOLDS = 5
 
 
+def _bounded_result(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Materialise a result bounded by models, folds or metrics, then
+    release the frames cached to compute it."""
+    try:
+        local = result.collect()
+        return result.sparkSession.createDataFrame(local, result.schema)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
 def vectorized(spark: SparkSession, data_dir: str):
     """Prepared train and test rows with ``features`` and
     ``indexed_features``; the coding is fitted on training rows."""
@@ -190,7 +201,7 @@ def naive_bayes_training_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     balanced, _ = balanced_vectorized(spark, data_dir)
     balanced = balanced.persist(StorageLevel.MEMORY_AND_DISK)
     model = ml.naive_bayes("indexed_features").fit(balanced)
-    return metrics.metrics_long(ml.scored(model.transform(balanced)))
+    return _bounded_result(metrics.metrics_long(ml.scored(model.transform(balanced))), balanced)
 
 
 def three_models(prefix_names: bool = False) -> list[tuple[str, object]]:
@@ -216,17 +227,16 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = balanced_vectorized(spark, data_dir)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     s = _scored_by_model(three_models(), train, test)
-    return metrics.metrics_report(s, by=["model"]).select(
+    report = metrics.metrics_report(s, by=["model"]).select(
         "model", "accuracy", (F.col("tp") + F.col("fn") + F.col("tn") + F.col("fp")).cast("bigint").alias("test_rows")
     )
+    return _bounded_result(report, train)
 
 
 def roc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points, exact AUC and hard-prediction AUC of the three models."""
     train, test = balanced_vectorized(spark, data_dir)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     s = _scored_by_model(three_models(), train, test).withColumnRenamed("probability", "score")
-    s = s.persist(StorageLevel.MEMORY_AND_DISK)
     totals = metrics.score_totals(s, "score", "label", ["model"])
     points = metrics.roc_points(totals, ["model"]).select("model", "threshold", "fpr", "tpr")
     areas = metrics.auc_from_totals(totals, ["model"]).select("model", "auc_score")
@@ -275,13 +285,13 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
             s = ml.scored(sub.transform(train.where(F.col("fold") == fold)))
             s = s.select(F.lit(name).alias("model"), F.lit(fold).alias("fold"), "*")
             held_out = s if held_out is None else held_out.unionByName(s)
-    report = metrics.metrics_report(held_out, by=["model", "fold"])
-    return report.select(
+    report = metrics.metrics_report(held_out, by=["model", "fold"]).select(
         "model",
         F.col("fold").cast("int"),
         (F.col("tp") + F.col("fn") + F.col("tn") + F.col("fp")).cast("bigint").alias("held_out_rows"),
         "weighted_f1",
     )
+    return _bounded_result(report, train)
 
 
 _COMPARISON_METRICS = [
@@ -311,7 +321,7 @@ def compare_models(train: DataFrame, test: DataFrame, digits: int = 3) -> DataFr
     for out, src in _COMPARISON_METRICS:
         for split in ("train", "test"):
             cols.append(F.round(F.max(F.when(F.col("split") == split, F.col(src))), digits).alias(f"{out}_{split}"))
-    return report.groupBy("classifier").agg(*cols)
+    return _bounded_result(report.groupBy("classifier").agg(*cols), train)
 
 
 def cv_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,9 +338,10 @@ def balancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     vec_test = coding.transform(ml.with_label(test)).persist(StorageLevel.MEMORY_AND_DISK)
     original = coding.transform(ml.with_label(train))
     balanced = coding.transform(ml.with_label(sampling.balance(train, LABEL, SEED)))
-    return compare_models(original, vec_test).select(F.lit("original").alias("training_set"), "*").unionByName(
+    both = compare_models(original, vec_test).select(F.lit("original").alias("training_set"), "*").unionByName(
         compare_models(balanced, vec_test).select(F.lit("balanced").alias("training_set"), "*")
     )
+    return _bounded_result(both, vec_test)
 
 
 def _grids():
@@ -368,9 +379,10 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     table = spark.createDataFrame(rows, "model string, params string, mean_f1 double, is_best boolean")
     # One row per model on the right: a bounded broadcast.
     joined = table.join(F.broadcast(test_f1), "model", "left")
-    return joined.select(
+    result = joined.select(
         "model", "params", "mean_f1", "is_best", F.when(F.col("is_best"), F.col("test_f1")).alias("test_f1")
     )
+    return _bounded_result(result, train)
 
 
 ENRICHED_FEATURES = PREPARED_FEATURES + ["age_code", "household_code", "income_code", "dwelling_code"]
@@ -421,10 +433,11 @@ def enriched_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
     report = metrics.metrics_report(parts, by=["feature_set"])
     auc = metrics.auc_score(parts.withColumnRenamed("probability", "score"), by=["feature_set"])
-    return report.join(auc, "feature_set").select(
+    result = report.join(auc, "feature_set").select(
         "feature_set",
         (F.col("tp") + F.col("fn") + F.col("tn") + F.col("fp")).cast("bigint").alias("test_rows"),
         "accuracy",
         "weighted_f1",
         "auc_score",
     )
+    return _bounded_result(result, parts)

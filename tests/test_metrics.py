@@ -130,3 +130,18 @@ def test_segment_report_sums_to_whole(spark, scored):
     whole = rows(metrics.metrics_report(scored))[0]
     for k in ("tp", "fn", "tn", "fp"):
         assert sum(p[k] for p in parts) == whole[k]
+
+
+def test_totals_consistent_on_shuffled_input(spark):
+    import random
+
+    rnd = random.Random(5)
+    data = [(float(rnd.random() < 0.3), round(rnd.random(), 4)) for _ in range(6000)]
+    df = spark.createDataFrame(data, "label double, score double").repartition(7)
+    for _ in range(2):
+        totals = rows(metrics.score_totals(df, ranges=32))
+        scores = sorted({s for _, s in data})
+        assert sorted(r["score"] for r in totals) == scores
+        assert sum(r["pos"] for r in totals) == sum(1 for l, _ in data if l == 1.0)
+        top = max(totals, key=lambda r: -r["score"])
+        assert (top["pos_ge"], top["neg_ge"]) == (top["P"], top["N"])
