@@ -15,8 +15,15 @@ SEED = 42
 
 
 def prepared_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared rows of the training export."""
-    return prepared_rows(read_table(spark, data_dir, "churn_train"))
+    """Prepared rows of the training export.
+
+    Rows are sorted within each partition (prepared rows are distinct, so
+    the order is total): learners that draw per-partition samples, such as
+    the forest's bootstrap, then repeat exactly for a fixed seed, whatever
+    order the shuffle delivered the rows in.
+    """
+    rows = prepared_rows(read_table(spark, data_dir, "churn_train"))
+    return rows.sortWithinPartitions(*rows.columns)
 
 
 def prepared_test(spark: SparkSession, data_dir: str) -> DataFrame:
