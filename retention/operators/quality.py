@@ -86,33 +86,41 @@ def distinct_with_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def shared_keys(distinct: DataFrame, key: str = KEY) -> DataFrame:
-    """Keys carried by more than one distinct row."""
+def shared_keys(distinct: DataFrame, key: str = KEY, by: list[str] = ()) -> DataFrame:
+    """Keys carried by more than one distinct row (per ``by`` group)."""
+    by = list(by)
     return (
-        distinct.groupBy(key)
+        distinct.groupBy(*by, key)
         .agg(F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") > 1)
-        .select(key, F.lit(True).alias("shared_key"))
+        .select(*by, key, F.lit(True).alias("shared_key"))
     )
 
 
-def validate(df: DataFrame, rates: dict[str, float]) -> DataFrame:
-    """Distinct rows with ``copies`` and one boolean column per check."""
+def validate(df: DataFrame, rates: dict[str, float], by: list[str] = ()) -> DataFrame:
+    """Distinct rows with ``copies`` and one boolean column per check.
+
+    ``by`` columns (such as the source file) keep groups apart: rows are
+    distinct and keys shared only within a group.
+    """
+    by = list(by)
     distinct = distinct_with_copies(df)
     flagged = check_flags(distinct, rates)
-    flagged = flagged.join(shared_keys(distinct), KEY, "left").withColumn(
+    flagged = flagged.join(shared_keys(distinct, KEY, by), [*by, KEY], "left").withColumn(
         "shared_key", F.coalesce(F.col("shared_key"), F.lit(False))
     )
     return flagged.withColumn("repeated_row", F.col("copies") > 1)
 
 
-def check_counts(flagged: DataFrame, file: str) -> DataFrame:
-    """One row per check: distinct failing rows, and repeats for repeated_row."""
+def check_counts(flagged: DataFrame, by: list[str] = ()) -> DataFrame:
+    """One row per group and check: distinct failing rows, and repeats for
+    repeated_row; zero counts included."""
+    by = list(by)
     aggs = [(F.sum("copies") - F.count(F.lit(1))).alias("repeated_row")]
     aggs += [F.count_if(F.col(c)).alias(c) for c in CHECKS if c != "repeated_row"]
-    wide = flagged.agg(*aggs)
+    wide = flagged.groupBy(*by).agg(*aggs) if by else flagged.agg(*aggs)
     return wide.select(
-        F.lit(file).alias("file"),
+        *by,
         F.explode(
             F.array(
                 *[
@@ -121,7 +129,7 @@ def check_counts(flagged: DataFrame, file: str) -> DataFrame:
                 ]
             )
         ).alias("r"),
-    ).select("file", "r.check", "r.rows")
+    ).select(*by, "r.check", "r.rows")
 
 
 def failed_checks(flagged: DataFrame) -> DataFrame:

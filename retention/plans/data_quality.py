@@ -139,27 +139,24 @@ def account_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows failing each data-quality check, per file.
 
     Checks count distinct rows, except repeated_row (rows minus distinct
-    rows). Failing distinct rows are written to a quarantine table with the
-    names of the checks they fail.
+    rows). Both files are checked in one pass, grouped by file. Failing
+    distinct rows are written to a quarantine table with the names of the
+    checks they fail.
     """
     out = lake.workspace(spark, "account_validation", data_dir)
     rates = quality.rate_map(read_table(spark, data_dir, "rate_card"))
-    counts = None
-    failed = None
-    staged = []
+    both = None
     for file, df in _files(spark, data_dir):
-        flagged = quality.validate(df, rates).persist(StorageLevel.MEMORY_AND_DISK)
-        staged.append(flagged)
-        c = quality.check_counts(flagged, file)
-        counts = c if counts is None else counts.unionByName(c)
-        f = quality.failed_checks(flagged).select(F.lit(file).alias("file"), "*")
-        f = f.withColumn("churn", F.col("churn").cast("string"))
-        failed = f if failed is None else failed.unionByName(f)
-    lake.write_table(failed, f"{out}/quarantine")
-    local = counts.collect()
-    for s in staged:
-        s.unpersist()
-    return spark.createDataFrame(local, counts.schema)
+        tagged = df.withColumn("churn", F.col("churn").cast("string")).select(F.lit(file).alias("file"), "*")
+        both = tagged if both is None else both.unionByName(tagged)
+    flagged = quality.validate(both, rates, ["file"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lake.write_table(quality.failed_checks(flagged), f"{out}/quarantine")
+        counts = quality.check_counts(flagged, ["file"])
+        # Two files x eight checks: a bounded result.
+        return spark.createDataFrame(counts.collect(), counts.schema)
+    finally:
+        flagged.unpersist()
 
 
 def _validation_sql(table: str, file: str) -> str:
