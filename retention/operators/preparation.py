@@ -64,9 +64,10 @@ def prepared_exports(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def prepare_features(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Key and the 13 model features of unlabelled rows (live snapshots)."""
-    cols = [F.col(key)]
+def prepare_features(df: DataFrame, key: str = KEY, keep: list[str] = ()) -> DataFrame:
+    """Key, ``keep`` columns and the 13 model features of unlabelled rows
+    (live snapshots)."""
+    cols = [F.col(key), *[F.col(c) for c in keep]]
     for name in PREPARED_FEATURES:
         cols.append(flag_value(name).alias(name) if name in FLAGS else F.col(name).cast("double").alias(name))
     return df.select(*cols)

@@ -213,11 +213,11 @@ def live_score_drift(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
     UTC.
     """
     from retention.operators.snapshots import valid_versions
-    from retention.streaming.snapshot_stream import _scored
+    from retention.streaming.snapshot_stream import score_snapshots
 
     model = saved_model(spark, data_dir)
     snapshots = valid_versions(read_table(spark, data_dir, "account_snapshots"))
-    scored = _scored(model, snapshots, ["snapshot_at"])
+    scored = score_snapshots(model, snapshots, ["snapshot_at"])
     days = F.floor(F.unix_micros("snapshot_at") / F.lit(86400 * 10**6)).cast("int")
     # 1970-01-01 was a Thursday: shift so weeks start on Monday.
     week = F.date_from_unix_date(days - F.pmod(days + F.lit(3), F.lit(7)))

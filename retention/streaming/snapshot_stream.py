@@ -142,19 +142,11 @@ def latest_snapshot_per_account(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- live scoring --------------------------------------------------------------
 
-def _scored(model: PipelineModel, snapshots: DataFrame, keep: list[str]) -> DataFrame:
-    """Usable snapshots prepared like training rows, with churn probability."""
-    usable = snapshots.where(usable_condition())
-    names = prepare_features(usable).drop(KEY).columns
-    frame = usable.select(KEY, *keep, *[c.alias(n) for c, n in zip(_feature_exprs(), names)])
-    p = ml.churn_probability()
-    return model.transform(frame).select(KEY, *keep, p.alias("probability"))
-
-
-def _feature_exprs():
-    from retention.functions.columns import FLAGS, PREPARED_FEATURES, flag_value
-
-    return [flag_value(n) if n in FLAGS else F.col(n).cast("double") for n in PREPARED_FEATURES]
+def score_snapshots(model: PipelineModel, snapshots: DataFrame, keep: list[str]) -> DataFrame:
+    """Usable snapshots prepared like training rows, with the churn
+    probability; snapshots with a NULL or negative feature are left out."""
+    prepared = prepare_features(snapshots.where(usable_condition()), KEY, keep)
+    return model.transform(prepared).select(KEY, *keep, ml.churn_probability().alias("probability"))
 
 
 LIVE_SCORE_SCHEMA = "account_id bigint, snapshot_id bigint, snapshot_at timestamp, probability double, prediction double"
@@ -164,7 +156,7 @@ def start_live_scoring(spark: SparkSession, data_dir: str, out: str, model: Pipe
     table = f"{out}/scores"
 
     def handle(batch: DataFrame, batch_id: int):
-        scored = _scored(model, batch, ["snapshot_id", "snapshot_at"]).withColumn(
+        scored = score_snapshots(model, batch, ["snapshot_id", "snapshot_at"]).withColumn(
             "prediction", F.when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
         )
         # Every account in the batch loses its old score; only usable
@@ -207,7 +199,7 @@ def start_alerts(spark: SparkSession, data_dir: str, out: str, model: PipelineMo
     crossing, alerts = f"{out}/crossing", f"{out}/alerts"
 
     def handle(batch: DataFrame, batch_id: int):
-        scored = _scored(model, batch, ["snapshot_at", "snapshot_id"])
+        scored = score_snapshots(model, batch, ["snapshot_at", "snapshot_id"])
         over = scored.where(F.col("probability") >= threshold).select(KEY, "snapshot_at", "snapshot_id", "probability")
         prev_c = lake.upsert_version(spark, crossing, over, [KEY, "snapshot_at"], batch_id, batch.select(KEY, "snapshot_at"))
         touched = batch.select(KEY).distinct()

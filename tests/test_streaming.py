@@ -69,13 +69,13 @@ def test_alerts_equal_batch_rule(spark):
     from pyspark.sql import functions as F
 
     from retention.operators.snapshots import valid_versions
-    from retention.streaming.snapshot_stream import _scored
+    from retention.streaming.snapshot_stream import score_snapshots
 
     d = data_dirs()[0]
     alerts = {r["account_id"]: r for r in rows(ss.risk_threshold_alerts(spark, d))}
     model = saved_model(spark, d)
     valid = valid_versions(read_table(spark, d, "account_snapshots"))
-    scored = _scored(model, valid, ["snapshot_at", "snapshot_id"]).where("probability >= 0.5")
+    scored = score_snapshots(model, valid, ["snapshot_at", "snapshot_id"]).where("probability >= 0.5")
     first = scored.groupBy("account_id").agg(F.min("snapshot_at").alias("alert_at"))
     want = {r["account_id"]: r["alert_at"] for r in rows(first)}
     assert alerts.keys() == want.keys()
