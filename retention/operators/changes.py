@@ -51,6 +51,15 @@ def merge_into_master(master: DataFrame | None, changes: DataFrame) -> DataFrame
     )
 
 
+def pending_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """Accounts whose newest change in the feed is newer than the master."""
+    latest = latest_changes(changes).select("account_id", F.col("last_lsn").alias("_lsn"))
+    known = master.select("account_id", "last_lsn")
+    return latest.join(known, "account_id", "left").where(
+        F.col("last_lsn").isNull() | (F.col("_lsn") > F.col("last_lsn"))
+    ).select("account_id")
+
+
 def live_accounts(master: DataFrame) -> DataFrame:
     """The master without tombstones."""
     return master.where(~F.col("is_deleted")).drop("is_deleted")

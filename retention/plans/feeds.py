@@ -18,6 +18,10 @@ from retention.sources.tables import read_table
 AS_OF_INSTANT = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 
 
+def pending_is_empty(master: DataFrame, changes: DataFrame) -> bool:
+    return not cdc.pending_changes(master, changes).limit(1).collect()
+
+
 def merge_feed(spark: SparkSession, changes: DataFrame, table: str) -> DataFrame:
     """Merge a change feed into the versioned master at ``table``.
 
@@ -27,6 +31,9 @@ def merge_feed(spark: SparkSession, changes: DataFrame, table: str) -> DataFrame
     """
     current = lake.current_version(spark, table)
     master = None if current is None else lake.read_current(spark, table)
+    if master is not None and pending_is_empty(master, changes):
+        # Nothing in the feed is newer than the master: keep version n.
+        return master
     merged = cdc.merge_into_master(master, changes)
     nxt = 0 if current is None else current + 1
     lake.write_version(merged, table, nxt)

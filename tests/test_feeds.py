@@ -84,3 +84,15 @@ def test_approx_distinct_within_error(spark):
 def test_psi_non_negative(spark):
     for r in rows(feeds.feature_drift(spark, data_dirs()[0])):
         assert r["psi"] >= 0 and not math.isnan(r["psi"])
+
+
+def test_rerun_of_the_same_feed_writes_no_new_version(spark):
+    from retention.sources import lake
+
+    d = data_dirs()[0]
+    first = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
+    table = lake.workspace(spark, "account_master", d)
+    before = lake.versions(spark, table)
+    again = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
+    assert again == first
+    assert lake.versions(spark, table) == before
