@@ -47,6 +47,7 @@ def test_merge_is_idempotent_and_splits_compose(spark):
 def test_merge_ignores_stale_insert_after_delete(spark):
     schema = read_table(spark, data_dirs()[0], "account_changes").schema
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up changes for the test: an insert, then a delete of the account.
     base = [(1, "I", t, 7, "NY", 415, 10, "No", "No", None), (2, "D", t, 7, None, None, None, None, None, None)]
     master = cdc.merge_into_master(None, spark.createDataFrame(base, schema))
     assert cdc.live_accounts(master).count() == 0

@@ -19,6 +19,7 @@ def test_label_by_type(spark):
 
 
 def _export_row(account_id, churn, **over):
+    """A made-up export row for the test, with usable values by default."""
     values = {f.name: None for f in TRAIN_SCHEMA.fields}
     values.update(account_id=account_id, churn=churn, international_plan="Yes", voice_mail_plan="No")
     for c in NUMERIC_FEATURES:
