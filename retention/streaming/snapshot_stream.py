@@ -58,12 +58,18 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, writer, checkpoint: str, mode: str) -> StreamingQuery:
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _start(stream: DataFrame, writer, checkpoint: str, mode: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a foreachBatch query. ``trigger`` takes the keyword arguments of
+    ``DataStreamWriter.trigger``; the default processes what is available
+    and stops, a processing-time trigger keeps the job running."""
     return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -82,7 +88,7 @@ def unusable_message():
     return bad
 
 
-def start_ingest(spark: SparkSession, data_dir: str, out: str) -> StreamingQuery:
+def start_ingest(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each new snapshot_id once to ``out``/snapshots and each
     unusable message once to ``out``/quarantine."""
     stream = stream_table(spark, data_dir, FEED).dropDuplicates(["snapshot_id"])
@@ -95,7 +101,7 @@ def start_ingest(spark: SparkSession, data_dir: str, out: str) -> StreamingQuery
         batch.unpersist()
         return []
 
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "append")
+    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "append", trigger)
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +129,14 @@ def best_snapshot_per_account(stream: DataFrame) -> DataFrame:
 LATEST_SCHEMA = StructType(SNAPSHOT_SCHEMA.fields + [StructField("versions", LongType())])
 
 
-def start_latest(spark: SparkSession, data_dir: str, out: str) -> StreamingQuery:
+def start_latest(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     table = f"{out}/current"
 
     def handle(batch: DataFrame, batch_id: int):
         return [(table, lake.upsert_version(spark, table, batch, [KEY], batch_id))]
 
     stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED))
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update")
+    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
 
 
 def latest_snapshot_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +158,9 @@ def score_snapshots(model: PipelineModel, snapshots: DataFrame, keep: list[str])
 LIVE_SCORE_SCHEMA = "account_id bigint, snapshot_id bigint, snapshot_at timestamp, probability double, prediction double"
 
 
-def start_live_scoring(spark: SparkSession, data_dir: str, out: str, model: PipelineModel) -> StreamingQuery:
+def start_live_scoring(
+    spark: SparkSession, data_dir: str, out: str, model: PipelineModel, trigger: dict | None = None
+) -> StreamingQuery:
     table = f"{out}/scores"
 
     def handle(batch: DataFrame, batch_id: int):
@@ -164,7 +172,7 @@ def start_live_scoring(spark: SparkSession, data_dir: str, out: str, model: Pipe
         return [(table, lake.upsert_version(spark, table, scored, [KEY], batch_id, batch.select(KEY)))]
 
     stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED))
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update")
+    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
 
 
 def live_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +203,9 @@ ALERT_SCHEMA = "account_id bigint, alert_at timestamp, snapshot_id bigint, proba
 CROSSING_SCHEMA = "account_id bigint, snapshot_at timestamp, snapshot_id bigint, probability double"
 
 
-def start_alerts(spark: SparkSession, data_dir: str, out: str, model: PipelineModel, threshold: float) -> StreamingQuery:
+def start_alerts(
+    spark: SparkSession, data_dir: str, out: str, model: PipelineModel, threshold: float, trigger: dict | None = None
+) -> StreamingQuery:
     crossing, alerts = f"{out}/crossing", f"{out}/alerts"
 
     def handle(batch: DataFrame, batch_id: int):
@@ -214,7 +224,7 @@ def start_alerts(spark: SparkSession, data_dir: str, out: str, model: PipelineMo
         return [(crossing, prev_c), (alerts, prev_a)]
 
     stream = valid_versions(stream_table(spark, data_dir, FEED))
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update")
+    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
 
 
 def risk_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -234,7 +244,7 @@ WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, collector string,
 DETAIL_SCHEMA = "window_start timestamp, collector string, account_id bigint, messages bigint"
 
 
-def start_windows(spark: SparkSession, data_dir: str, out: str) -> StreamingQuery:
+def start_windows(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     detail, windows = f"{out}/detail", f"{out}/windows"
     stream = (
         stream_table(spark, data_dir, FEED)
@@ -264,7 +274,7 @@ def start_windows(spark: SparkSession, data_dir: str, out: str) -> StreamingQuer
         batch.unpersist()
         return [(detail, prev_d), (windows, prev_w)]
 
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update")
+    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
 
 
 def snapshot_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
