@@ -147,3 +147,16 @@ def test_live_score_drift_starts_at_zero(spark, d):
     assert all(r["psi_vs_first"] >= 0 and r["rows"] > 0 for r in weeks)
     for r in weeks:
         assert r["week"].weekday() == 0
+
+
+def test_training_entry_point_commits_each_run(spark, d):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="retention-model-")
+    assert training.main(["--input", d, "--output", out]) == 0
+    assert training.committed_runs(spark, out) == [0]
+    assert training.main(["--input", d, "--output", out]) == 0
+    assert training.latest_run(spark, out).endswith("run=1")
+    first = spark.read.parquet(f"{out}/run=0/metrics").orderBy("metric").collect()
+    second = spark.read.parquet(f"{out}/run=1/metrics").orderBy("metric").collect()
+    assert first == second
