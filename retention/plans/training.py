@@ -41,17 +41,16 @@ def churn_pipeline() -> Pipeline:
 
 def holdout_metrics(scored: DataFrame) -> DataFrame:
     """tp, fn, tn, fp, accuracy, weighted F1 and exact AUC as (metric, value)."""
-    report = metrics.metrics_report(scored)
-    auc = metrics.auc_score(scored.withColumnRenamed("probability", "score")).select("auc_score")
     names = ["tp", "fn", "tn", "fp", "accuracy", "weighted_f1"]
-    wide = report.select(*names).withColumn("_k", F.lit(0)).join(auc.withColumn("_k", F.lit(0)), "_k")
-    return wide.select(
+    report = metrics.metrics_report(scored).select(
         F.explode(
-            F.array(
-                *[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names + ["auc_score"]]
-            )
+            F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])
         ).alias("m")
     ).select("m.*")
+    auc = metrics.auc_score(scored.withColumnRenamed("probability", "score")).select(
+        F.lit("auc_score").alias("metric"), F.col("auc_score").alias("value")
+    )
+    return report.unionByName(auc)
 
 
 def _mark_committed(spark: SparkSession, folder: str) -> None:
