@@ -6,7 +6,7 @@ snapshot_id for the same account and snapshot_at, received later, and wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention.sources.schemas import SNAPSHOT_SCHEMA
@@ -63,25 +63,20 @@ def arrival_report(snapshots: DataFrame, late_after: float = 3600.0) -> DataFram
     restated messages (received after another version of the same account
     and snapshot_at).
 
-    Copies of a message share its account and snapshot_at, so one hash
-    partitioning on those two columns serves the de-duplication, the
-    restatement window and the per-row flags; only the small per-day
-    aggregation shuffles again.
+    Every step is an aggregation with map-side combine or a join against
+    one row per key, so neither a message redelivered many times nor a
+    heavily restated snapshot gathers its rows in one task.
     """
-    clustered = snapshots.select("account_id", "snapshot_at", "snapshot_id", "received_at").repartition(
-        "account_id", "snapshot_at"
+    keys = ["account_id", "snapshot_at"]
+    unique = snapshots.groupBy(*keys, "snapshot_id").agg(F.max("received_at").alias("received_at"))
+    first = unique.where(F.col("account_id").isNotNull()).groupBy(*keys).agg(
+        F.min("received_at").alias("first_received")
     )
-    unique = clustered.groupBy("account_id", "snapshot_at", "snapshot_id").agg(
-        F.max("received_at").alias("received_at")
-    )
-    first = Window.partitionBy("account_id", "snapshot_at")
-    flagged = unique.select(
+    # NULL accounts find no match, so they never count as restated.
+    flagged = unique.join(first, keys, "left").select(
         utc_day("snapshot_at").alias("day"),
         delay_seconds().alias("delay"),
-        (
-            F.col("account_id").isNotNull()
-            & (F.col("received_at") > F.min("received_at").over(first))
-        ).alias("restated"),
+        F.coalesce(F.col("received_at") > F.col("first_received"), F.lit(False)).alias("restated"),
     )
     return flagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("messages"),
