@@ -14,7 +14,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.functions.columns import FLAGS, KEY, LABEL, NUMERIC_FEATURES, PREPARED_FEATURES
+from retention.functions.columns import KEY, LABEL, PREPARED_FEATURES
 from retention.operators import features as fc
 from retention.operators import metrics
 from retention.operators import models as ml

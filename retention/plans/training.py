@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retention.functions.columns import KEY, LABEL, usable_condition
+from retention.functions.columns import KEY, usable_condition
 from retention.operators import features as fc
 from retention.operators import metrics
 from retention.operators import models as ml
