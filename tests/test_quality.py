@@ -59,3 +59,24 @@ def test_duplicate_accounts_laws(spark):
     for r in rows(dq.duplicate_accounts(spark, data_dirs()[-1])):
         assert r["copies"] >= 2
         assert 1 <= r["versions"] <= r["copies"]
+
+
+def test_preparation_writes_prepared_tables_and_quarantine(spark):
+    from pyspark.sql import functions as F
+
+    from retention.functions.columns import usable_condition
+    from retention.sources.tables import read_exports
+
+    directory = data_dirs()[-1]
+    returned = dq.account_preparation(spark, directory)
+    n_returned = {r["file"]: r["count"] for r in returned.groupBy("file").count().collect()}
+    out = lake.workspace(spark, "account_preparation", directory)
+    train, test = read_exports(spark, directory)
+    for file, df in (("train", train), ("test", test)):
+        distinct = df.distinct()
+        assert spark.read.parquet(f"{out}/prepared_{file}").count() == distinct.where(usable_condition()).count()
+        assert n_returned[file] == distinct.where(usable_condition()).count()
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    bad = train.distinct().where(~usable_condition()).count() + test.distinct().where(~usable_condition()).count()
+    assert quarantine.count() == bad
+    assert quarantine.where(F.size("failing_columns") == 0).count() == 0
