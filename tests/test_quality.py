@@ -80,3 +80,17 @@ def test_preparation_writes_prepared_tables_and_quarantine(spark):
     bad = train.distinct().where(~usable_condition()).count() + test.distinct().where(~usable_condition()).count()
     assert quarantine.count() == bad
     assert quarantine.where(F.size("failing_columns") == 0).count() == 0
+
+
+def test_validation_quarantine_names_failed_checks(spark):
+    from pyspark.sql import functions as F
+
+    directory = data_dirs()[-1]
+    counts = {(r["file"], r["check"]): r["rows"] for r in rows(dq.account_validation(spark, directory))}
+    quarantine = spark.read.parquet(f"{lake.workspace(spark, 'account_validation', directory)}/quarantine")
+    assert quarantine.where(F.size("failed_checks") == 0).count() == 0
+    for file in ("train", "test"):
+        mine = quarantine.where(F.col("file") == file)
+        for check in ("null_feature", "bad_flag", "bad_state", "charge_mismatch", "shared_key"):
+            listed = mine.where(F.array_contains("failed_checks", check)).count()
+            assert listed == counts[(file, check)], (file, check)
