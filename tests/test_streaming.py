@@ -80,3 +80,16 @@ def test_alerts_equal_batch_rule(spark):
     want = {r["account_id"]: r["alert_at"] for r in rows(first)}
     assert alerts.keys() == want.keys()
     assert all(alerts[k]["alert_at"] == want[k] for k in want)
+
+
+def test_ingest_quarantines_each_unusable_message_once(spark):
+    from retention.sources import lake
+
+    d = data_dirs()[-1]
+    ss.snapshot_ingest(spark, d)
+    out = lake.workspace(spark, f"snapshot_ingest-v{ss.STATE_VERSION}", d)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    feed = read_table(spark, d, "account_snapshots").dropDuplicates(["snapshot_id"])
+    want = feed.where(ss.unusable_message()).count()
+    assert quarantine.count() == want
+    assert quarantine.select("snapshot_id").distinct().count() == want
