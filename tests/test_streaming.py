@@ -48,12 +48,15 @@ def test_restart_continues_without_loss_or_duplicates(spark):
     shutil.move(files[0], staged)
     ss.snapshot_ingest(spark, folder)
     ss.latest_snapshot_per_account(spark, folder)
+    ss.snapshot_volume_windows(spark, folder)
     for f in files[1:]:
         shutil.move(f, staged)
     ingested = ss.snapshot_ingest(spark, folder)
     latest = ss.latest_snapshot_per_account(spark, folder)
+    windows = ss.snapshot_volume_windows(spark, folder)
     assert_same(ingested, ss.SNAPSHOT_INGEST_SQL, src)
     assert_same(latest, ss.LATEST_SNAPSHOT_PER_ACCOUNT_SQL, src)
+    assert_same(windows, ss.SNAPSHOT_VOLUME_WINDOWS_SQL, src)
     assert ingested.count() == ingested.select("snapshot_id").distinct().count()
 
 
