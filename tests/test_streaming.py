@@ -96,3 +96,30 @@ def test_ingest_quarantines_each_unusable_message_once(spark):
     want = feed.where(ss.unusable_message()).count()
     assert quarantine.count() == want
     assert quarantine.select("snapshot_id").distinct().count() == want
+
+
+def test_scores_and_alerts_survive_a_restart(spark):
+    from pyspark.sql import functions as F
+
+    from retention.operators.snapshots import valid_versions
+    from retention.streaming.snapshot_stream import score_snapshots
+
+    src = data_dirs()[0]
+    folder, files = _split_feed(src, 2)
+    staged = os.path.join(folder, "account_snapshots.parquet")
+    os.makedirs(staged)
+    shutil.move(files[0], staged)
+    ss.live_churn_scoring(spark, folder)
+    ss.risk_threshold_alerts(spark, folder)
+    shutil.move(files[1], staged)
+    live = {r["account_id"]: r["probability"] for r in rows(ss.live_churn_scoring(spark, folder))}
+    alerts = {r["account_id"]: r["alert_at"] for r in rows(ss.risk_threshold_alerts(spark, folder))}
+    model = saved_model(spark, folder)
+    batch = {r["account_id"]: r["probability"] for r in rows(scored_latest_snapshots(spark, folder, model))}
+    assert live.keys() == batch.keys()
+    assert all(abs(live[k] - batch[k]) < 1e-12 for k in live)
+    valid = valid_versions(read_table(spark, folder, "account_snapshots"))
+    first = score_snapshots(model, valid, ["snapshot_at"]).where("probability >= 0.5").groupBy("account_id").agg(
+        F.min("snapshot_at").alias("alert_at")
+    )
+    assert alerts == {r["account_id"]: r["alert_at"] for r in rows(first)}
