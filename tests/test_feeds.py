@@ -97,3 +97,22 @@ def test_rerun_of_the_same_feed_writes_no_new_version(spark):
     again = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
     assert again == first
     assert lake.versions(spark, table) == before
+
+
+def test_uncommitted_master_version_is_ignored(spark):
+    import os
+
+    from retention.sources import lake
+
+    d = data_dirs()[0]
+    first = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
+    table = lake.workspace(spark, "account_master", d)
+    current = lake.current_version(spark, table)
+    # A stopped merge leaves the next version without its commit marker.
+    partial = f"{table}/v={current + 1}"
+    spark.range(3).write.mode("overwrite").parquet(partial)
+    os.remove(os.path.join(partial.replace("file:", ""), "_SUCCESS"))
+    assert lake.current_version(spark, table) == current
+    again = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
+    assert again == first
+    assert_same(feeds.account_cdc_merge(spark, d), feeds.ACCOUNT_CDC_MERGE_SQL, d)
