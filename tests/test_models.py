@@ -160,3 +160,18 @@ def test_training_entry_point_commits_each_run(spark, d):
     first = spark.read.parquet(f"{out}/run=0/metrics").orderBy("metric").collect()
     second = spark.read.parquet(f"{out}/run=1/metrics").orderBy("metric").collect()
     assert first == second
+
+
+def test_training_rerun_replaces_a_stopped_run(spark, d):
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="retention-model-")
+    # A stopped run: metrics half written, no commit marker.
+    spark.range(2).write.parquet(f"{out}/run=0/metrics")
+    assert training.latest_run(spark, out) is None
+    assert training.main(["--input", d, "--output", out]) == 0
+    assert training.committed_runs(spark, out) == [0]
+    got = {r["metric"] for r in spark.read.parquet(f"{out}/run=0/metrics").collect()}
+    assert got == {"tp", "fn", "tn", "fp", "accuracy", "weighted_f1", "auc_score"}
+    assert os.path.isdir(os.path.join(out, "run=0", "model"))
