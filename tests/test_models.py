@@ -175,3 +175,11 @@ def test_training_rerun_replaces_a_stopped_run(spark, d):
     got = {r["metric"] for r in spark.read.parquet(f"{out}/run=0/metrics").collect()}
     assert got == {"tp", "fn", "tn", "fp", "accuracy", "weighted_f1", "auc_score"}
     assert os.path.isdir(os.path.join(out, "run=0", "model"))
+
+
+def test_odd_rows_naive_bayes_and_tree(spark):
+    odd = data_dirs()[-1]
+    assert_same(mp.naive_bayes(spark, odd), mp.NAIVE_BAYES_SQL, odd)
+    scores = mp.decision_tree(spark, odd)
+    assert scores.count() == prepared_test(spark, odd).count()
+    assert scores.select("probability").distinct().count() <= 4
