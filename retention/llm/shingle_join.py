@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from retention.llm import texts
 from retention.llm.links import components
 
-#: Bits of a signature, and children of a tree's node.
-BITS, FANOUT = 2048, 8
+#: Bits of the smallest signatures, and children of a tree's node. A signature has at least two bits for each shingle, in steps of a factor of two.
+BITS, FANOUT = 256, 8
 #: Shingles known as frequent, at most. They only order a set's shingles, so any number gives the same links.
 FREQUENT = 1 << 18
 #: Documents in one tree; larger meetings are split into pairs of blocks.
@@ -117,30 +117,35 @@ def _sets(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Dat
                     head[i] = 0
                 seen.add(x)
             first = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(head)]).astype(np.int32), shingles[texts.ragged(ahead[:-1], head)].view(np.int64))
-            return pa.array(node, mask=count == 0), count, _signatures(shingles, owner, len(values)), first
+            return pa.array(node, mask=count == 0), count, _signatures(shingles, owner, count), first
 
         return describe
 
     return texts.map_texts(rows, "text", "node long, n_shingles long, signature array<long>, first array<long>", start, keep=["id"])
 
 
-def _signatures(shingles: np.ndarray, owner: np.ndarray, count: int) -> pa.ListArray:
-    parts = []
-    for begin in range(0, count, 4096):
+def _signatures(shingles: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    widths = BITS << np.ceil(np.log2(np.maximum(2 * counts / BITS, 1))).astype(np.int64)
+    parts = [np.zeros(0, np.int64)]
+    for begin in range(0, len(counts), 4096):
         a, b = np.searchsorted(owner, [begin, begin + 4096])
-        bits = np.zeros((min(4096, count - begin), BITS), bool)
-        bits[owner[a:b] - begin, (shingles[a:b] >> np.uint64(20)).astype(np.int64) % BITS] = True
-        parts.append(np.packbits(bits, axis=1).view(np.int64).ravel())
-    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * (BITS // 64), np.concatenate(parts))
+        own = widths[begin : begin + 4096]
+        ahead = np.cumsum(own) - own
+        bits = np.zeros(own.sum(), bool)
+        bits[ahead[owner[a:b] - begin] + (shingles[a:b] >> np.uint64(20)).astype(np.int64) % own[owner[a:b] - begin]] = True
+        parts.append(np.packbits(bits).view(np.int64))
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(widths // 64)]).astype(np.int32), np.concatenate(parts))
 
 
 def _may_link(percent: int):
-    """Whether the signatures and sizes of two sets allow enough overlap; see `_overlap`."""
-    common = "aggregate(zip_with(signature, signature_a, (x, y) -> bit_count(x & y)), 0, (s, x) -> s + x)"
-    own = "aggregate({}, 0, (s, x) -> s + bit_count(x))"
-    extra = f"least(n_shingles - {own.format('signature')}, size_a - {own.format('signature_a')})"
+    """Whether the signatures and sizes of two sets allow enough overlap; see `_overlap`. Sets that may link have equal widths, or one of twice the other's."""
+    half = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x | y)"
+    one, other = (f"if(size({x}) > size({y}), {half.format(x)}, {x})" for x, y in (("signature", "signature_a"), ("signature_a", "signature")))
+    bits = "aggregate({}, 0, (s, x) -> s + bit_count(x))"
+    common = bits.format(f"zip_with({one}, {other}, (x, y) -> x & y)")
+    extra = f"least(n_shingles - {bits.format(one)}, size_a - {bits.format(other)})"
     sizes = f"100 * least(n_shingles, size_a) >= {percent} * greatest(n_shingles, size_a)"
-    return F.expr(f"{sizes} and {100 + percent} * ({common} + {extra}) >= {percent} * (n_shingles + size_a)")
+    return F.expr(f"if({sizes}, {100 + percent} * ({common} + {extra}) >= {percent} * (n_shingles + size_a), false)")
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -177,19 +182,24 @@ def _tree_pairs(meetings: DataFrame, nodes: DataFrame, known: DataFrame, percent
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .select("head", "node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), F.expr("part > other").alias("right"))
     )
-    rows = dealt.join(labelled, "node").select("head", "low", "high", "right", "id", "component", "n_shingles", "signature")
+    # Sets meet others of their own width; those that may link to a set of half the width meet these too, folded.
+    widths = F.expr(f"if(size(signature) > {BITS // 64} and {percent} * n_shingles <= {100 * 16} * size(signature), array(size(signature), size(signature) div 2), array(size(signature)))")
+    rows = dealt.join(labelled, "node").select("head", "low", "high", "right", "id", "component", "n_shingles", "signature", F.explode(widths).alias("width"))
     schema = T.StructType([T.StructField("a", nodes.schema["id"].dataType), T.StructField("b", nodes.schema["id"].dataType)])
 
     def join(group: pa.Table) -> pa.Table:
         side = np.asarray(group["right"].combine_chunks().cast(pa.int8())).astype(bool)
         tree = [np.asarray(group[c].combine_chunks()) for c in ("component", "n_shingles")]
-        bitmaps = np.asarray(group["signature"].combine_chunks().flatten()).view(np.uint64).reshape(len(side), -1)
+        width = group["width"][0].as_py()
+        lists = group["signature"].combine_chunks()
+        begins, longs = np.asarray(lists.offsets), np.asarray(lists.values).view(np.uint64)
+        bitmaps = longs[begins[:-1, None] + np.arange(width)] | longs[begins[1:, None] - width + np.arange(width)]
         split = group["low"][0].as_py() != group["high"][0].as_py()
         a, b = similar_leaves(bitmaps, tree[1], tree[0], side if split else None, percent)
         ids = group["id"].combine_chunks()
         return pa.table([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
 
-    return rows.groupBy("head", "low", "high").applyInArrow(join, schema).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return rows.groupBy("head", "low", "high", "width").applyInArrow(join, schema).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
