@@ -50,9 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, their number, and whether decoding them gives back its text."""
-    coded = bpe.encode_texts(docs.select("doc_id", "text"))
-    back = bpe.decode_tokens(coded)
-    return back.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
+    return bpe.encode_texts(docs, keep=["doc_id"]).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "intact")
 
 
 STAGES = [

@@ -25,7 +25,7 @@ from retention.llm import texts
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Pieces that a task remembers, at most; then it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER, NUMBER, OTHER, SPACE, BREAK = range(5)
@@ -128,7 +128,10 @@ class BytePairs:
 
 
 def encode_texts(docs: DataFrame, text: str = "text", keep: list[str] | None = None, path: str | None = None) -> DataFrame:
-    """Add `tokens`, the ids of every whole text. Null and empty texts have none; repeated rows are encoded alike."""
+    """Add `tokens`, the ids of every whole text, and `intact`, whether decoding them gives its bytes back.
+
+    Null and empty texts have no tokens; repeated rows are encoded alike.
+    """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
     def start():
@@ -136,11 +139,12 @@ def encode_texts(docs: DataFrame, text: str = "text", keep: list[str] | None = N
 
         def encode(values):
             tokens, before = coder.encode(values)
-            return (pa.ListArray.from_arrays(before.astype(np.int32), tokens),)
+            intact = [coder.decode(tokens[a:b].tolist()) == (x or "").encode() for x, a, b in zip(values, before[:-1], before[1:], strict=True)]
+            return pa.ListArray.from_arrays(before.astype(np.int32), tokens), intact
 
         return encode
 
-    return texts.map_texts(docs, text, "tokens array<int>", start, keep)
+    return texts.map_texts(docs, text, "tokens array<int>, intact boolean", start, keep)
 
 
 def decode_tokens(coded: DataFrame, tokens: str = "tokens", keep: list[str] | None = None, path: str | None = None) -> DataFrame:

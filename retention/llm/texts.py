@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from retention.sources import lake
 
 #: Characters handled at once; longer texts are cut before a word.
-BLOCK = 1_000_000
+BLOCK = 500_000
 #: Bytes of text whose results are held together.
-GROUP = 8_000_000
+GROUP = 4_000_000
 
 #: Ids that are broadcast, at most.
 BROADCAST_IDS = 4_000_000
