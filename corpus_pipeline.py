@@ -17,15 +17,19 @@ from retention.llm import bpe, contamination, secrets, shingle_join, texts, toxi
 from retention.sources import lake
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    """Each document as one value beside its text, so that no added column meets one of its own."""
-    return docs.select(F.struct("*").alias("document"), F.col("text"))
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one value, so that no added column meets one of theirs."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"), "text")
+
+
+def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*("text" if c == "text" else F.col(f"rest.`{c}`").alias(c) for c in columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, by a model trained on the labelled ones. Null texts stay."""
     model = toxicity.train(toxicity.training_rows(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
-    return toxicity.score_texts(_whole(docs), model, keep=["document"]).where("score < 0.5").select("document.*")
+    return _together(toxicity.score_texts(_apart(docs), model).where("score < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,16 +40,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark items make up less than a twentieth."""
-    found = contamination.find_passages(_whole(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"), keep=["document"])
-    return found.where(~contamination.contaminated()).select("document.*")
+    found = contamination.find_passages(_apart(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return _together(found.where(~contamination.contaminated()), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked and n_chars, where there is one, counted anew."""
     network = secrets.train(secrets.labelled_findings(texts.sample_of(docs, "doc_id", secrets.TRAINING_TEXTS)))
-    masked = secrets.without_secrets(secrets.find_secrets(_whole(docs), network))
-    values = {"text": F.col("text"), "n_chars": F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars")) if "n_chars" in docs.columns else None}
-    return masked.select(*((values[c] if c in values else F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
+    masked = secrets.without_secrets(secrets.find_secrets(_apart(docs), network))
+    if "n_chars" in docs.columns:
+        count = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("rest.n_chars")).cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("rest", F.col("rest").withField("n_chars", count))
+    return _together(masked, docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -41,23 +41,30 @@ def map_texts(frame: DataFrame, text: str | Column, fields: str, start: Callable
     `start` runs once in each task and returns a function from a list of texts
     (None for null) to one list or array per added field. Rows keep the columns
     in `keep` (all by default); a kept column named like an added one is
-    replaced. An empty frame gives an empty frame.
+    replaced, and the text comes last of the kept ones. An empty frame gives an empty frame.
     """
     added = T.StructType.fromDDL(fields)
     names = {name.lower() for name in added.names}
     kept = [f for f in frame.schema if f.name.lower() not in names and (keep is None or f.name in keep)]
+    columns = [frame[f"`{f.name}`"] for f in kept]
+    # The text goes last, and to the workers only once.
+    own = [i for i, f in enumerate(kept) if f.name == text and f.dataType == T.StringType()] if isinstance(text, str) else []
+    if own:
+        kept, columns = ([*x[: own[0]], *x[own[0] + 1 :], x[own[0]]] for x in (kept, columns))
+    else:
+        columns.append((frame[f"`{text}`"].cast("string") if isinstance(text, str) else text).alias("__text"))
     arrow = to_arrow_schema(T.StructType(kept + added.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
             for part in groups(batch):
-                results = work(part.column(len(kept)).to_pylist())
-                columns = [pa.array(v, f.type) for v, f in zip(results, list(arrow)[len(kept):], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(i) for i in range(len(kept))] + columns, schema=arrow)
+                results = work(part.column(part.num_columns - 1).to_pylist())
+                made = [pa.array(v, f.type) for v, f in zip(results, list(arrow)[len(kept) :], strict=True)]
+                yield pa.RecordBatch.from_arrays(part.columns[: len(kept)] + made, schema=arrow)
+        pa.default_memory_pool().release_unused()  # the next task may run in another worker
 
-    value = frame[f"`{text}`"].cast("string") if isinstance(text, str) else text
-    return frame.select(*(frame[f"`{f.name}`"] for f in kept), value.alias("__text")).mapInArrow(run, T.StructType(kept + added.fields))
+    return frame.select(*columns).mapInArrow(run, T.StructType(kept + added.fields))
 
 
 def groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
