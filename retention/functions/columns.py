@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
@@ -44,15 +46,6 @@ PREPARED_FEATURES = [
     "customer_service_calls",
 ]
 
-DROPPED_COLUMNS = [
-    "state",
-    "area_code",
-    "total_day_charge",
-    "total_eve_charge",
-    "total_night_charge",
-    "total_intl_charge",
-]
-
 PERIODS = ["day", "eve", "night", "intl"]
 
 MINUTES_COLUMNS = [f"total_{p}_minutes" for p in PERIODS]
@@ -119,7 +112,9 @@ def key_uniform_sql(key_sql: str, salt: str, seed: int = 0) -> str:
     )
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round half up at ``digits`` decimals with plain double arithmetic."""
-    scale = float(10**digits)
-    return F.floor(c * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+def expected_charge(minutes: Column, rate: float) -> Column:
+    """Minutes times the rate in cents, half a cent rounded up.
+
+    Decimals, because doubles miss products that end in exactly half a cent.
+    """
+    return F.round(minutes.cast("decimal(18,6)") * F.lit(Decimal(str(rate))), 2).cast("double")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retention.sources import lake
+
 
 def global_positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """0-based position of every row under a total ``order``.
@@ -23,6 +25,7 @@ def global_positions(df: DataFrame, order: list, name: str = "position") -> Data
     from a table of one count per partition, plus the row's index within
     its partition.
     """
+    lake.shared_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint()
     tagged = ordered.select(
         "*",
@@ -46,6 +49,7 @@ def next_within_key(df: DataFrame, key: str, order: str, value: str, name: str)
     """Add ``name``: ``value`` of the next row of the same ``key`` by
     ``order`` (NULL for a key's last row), like ``lead`` over a window
     partitioned by ``key``, without gathering a key in one task."""
+    lake.shared_root(df.sparkSession)
     ordered = df.orderBy(key, order).checkpoint()
     tagged = ordered.withColumn("_pid", F.spark_partition_id())
     # Each sorted partition is one task; lead runs inside it.

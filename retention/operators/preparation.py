@@ -55,15 +55,6 @@ def prepared_rows(df: DataFrame) -> DataFrame:
     return prepare(usable_rows(distinct_rows(df)))
 
 
-def prepared_exports(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Prepared rows of both exports with a ``file`` column."""
-    return (
-        prepared_rows(train)
-        .select(F.lit("train").alias("file"), "*")
-        .unionByName(prepared_rows(test).select(F.lit("test").alias("file"), "*"))
-    )
-
-
 def prepare_features(df: DataFrame, key: str = KEY, keep: list[str] = ()) -> DataFrame:
     """Key, ``keep`` columns and the 13 model features of unlabelled rows
     (live snapshots)."""

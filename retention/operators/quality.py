@@ -10,7 +10,7 @@ from retention.functions.columns import (
     KEY,
     NUMERIC_FEATURES,
     PERIODS,
-    round_half_up,
+    expected_charge,
 )
 
 CHARGE_TOLERANCE = 0.006
@@ -159,7 +159,7 @@ def charge_mismatches(df: DataFrame, rates: dict[str, float]) -> DataFrame:
                     F.lit(p).alias("period"),
                     minutes.alias("minutes"),
                     charge.alias("charge"),
-                    round_half_up(minutes * F.lit(rates[p]), 2).alias("expected_charge"),
+                    expected_charge(minutes, rates[p]).alias("expected_charge"),
                 ),
             )
         )

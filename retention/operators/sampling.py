@@ -70,18 +70,20 @@ def class_sizes(df: DataFrame, label: str = LABEL, limit: int = 1000) -> dict[fl
     return {r[label]: r["count"] for r in rows}
 
 
-def balance_fractions(sizes: dict[float, int], positive: float = 1.0) -> dict[float, float]:
-    """Keep the smallest class whole; sample the others down to its size.
-
-    With equal counts the positive class counts as the smaller one.
-    """
+def balance_fractions(sizes: dict[float, int]) -> dict[float, float]:
+    """Keep the smallest class whole; sample the others down to its size."""
     if not sizes:
         return {}
     smallest = min(sizes.values())
     return {c: (1.0 if n == smallest else smallest / n) for c, n in sizes.items()}
 
 
+CLASSES = (0.0, 1.0)
+
+
 def balance(df: DataFrame, label: str = LABEL, seed: int = 0) -> DataFrame:
     """Down-sample every class but the smallest to the smallest's size in
-    expectation; no row is repeated."""
-    return stratified(df, label, balance_fractions(class_sizes(df, label)), seed)
+    expectation; no row is repeated. A label without rows is the smallest
+    class, and then no row stays."""
+    sizes = dict.fromkeys(CLASSES, 0) | class_sizes(df, label)
+    return stratified(df, label, balance_fractions(sizes), seed)

@@ -11,8 +11,8 @@ from retention.functions.columns import KEY, NUMERIC_FEATURES, usable_condition
 from retention.operators import quality
 from retention.operators.preparation import prepare, quarantined_rows
 from retention.sources import lake
-from retention.sources.schemas import TRAIN_SCHEMA
-from retention.sources.tables import read_as_stored, read_exports, read_table
+from retention.sources.schemas import TRAIN_SCHEMA, export_schema
+from retention.sources.tables import read_as_stored, read_csv_export, read_exports, read_table, snake_case_columns
 
 # Columns between the key and the label, in export order.
 PROFILE_COLUMNS = [f.name for f in TRAIN_SCHEMA.fields[1:-1]]
@@ -323,7 +323,7 @@ def charge_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _charge_sql(table: str, file: str) -> str:
     return " UNION ALL ".join(
         f"""SELECT '{file}' AS file, account_id, '{p}' AS period, total_{p}_minutes AS minutes,
-  total_{p}_charge AS charge, floor(total_{p}_minutes * r.rate_per_minute * 100 + 0.5) / 100 AS expected_charge
+  total_{p}_charge AS charge, CAST(round(CAST(total_{p}_minutes AS DECIMAL(14,6)) * CAST(r.rate_per_minute AS DECIMAL(8,4)), 2) AS DOUBLE) AS expected_charge
 FROM (SELECT DISTINCT * FROM {table}) d, rate_card r
 WHERE r.period = '{p}' AND total_{p}_minutes IS NOT NULL AND total_{p}_charge IS NOT NULL
   AND total_{p}_minutes >= 0 AND abs(total_{p}_charge - total_{p}_minutes * r.rate_per_minute) > 0.006"""
@@ -334,3 +334,23 @@ WHERE r.period = '{p}' AND total_{p}_minutes IS NOT NULL AND total_{p}_charge IS
 CHARGE_CONSISTENCY_CHECK_SQL = (
     _charge_sql("churn_train", "train") + "\nUNION ALL\n" + _charge_sql("churn_test", "test")
 )
+
+
+CSV_SCHEMA = export_schema(StringType())
+
+
+def load_csv_exports(spark: SparkSession, train_path: str, test_path: str, out: str) -> DataFrame:
+    """Load the exports from CSV files with headers into typed tables.
+
+    The header names become column names, the types are declared, the label
+    stays text and an empty field is NULL. ``out``/train and ``out``/test are
+    replaced as a whole. Returns the rows of both with their file.
+    """
+    parts = []
+    for file, path in (("train", train_path), ("test", test_path)):
+        rows = snake_case_columns(read_csv_export(spark, path, CSV_SCHEMA))
+        texts = [f.name for f in CSV_SCHEMA if f.dataType == StringType()]
+        rows = rows.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+        lake.write_table(rows, f"{out}/{file}")
+        parts.append(spark.read.parquet(f"{out}/{file}").select(F.lit(file).alias("file"), "*"))
+    return parts[0].unionByName(parts[1])

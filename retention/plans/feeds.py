@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retention.functions.columns import KEY, NUMERIC_FEATURES, usable_condition
+from retention.functions.columns import KEY, MINUTES_COLUMNS, NUMERIC_FEATURES, usable_condition
 from retention.operators import changes as cdc
 from retention.operators import snapshots as snap
+from retention.operators.ordering import next_within_key
 from retention.operators.profiling import equal_width_bin, long_form, ranges
 from retention.sources import lake
 from retention.sources.tables import read_table
@@ -246,3 +247,56 @@ SELECT feature, sum((pl - pr) * ln(pl / pr)) AS psi, (SELECT count(*) FROM r)::B
        (SELECT count(*) FROM l2)::BIGINT AS live_rows
 FROM p GROUP BY feature
 """
+
+
+def behavioural_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach each training customer's behaviour in the live feed: number of
+    snapshots, latest usage against the mean, most service calls and the
+    longest silence. Restated snapshots count once, with their latest values.
+    """
+    usage = sum((F.when(F.col(c) >= 0, F.col(c)) for c in MINUTES_COLUMNS[1:]), F.when(F.col(MINUTES_COLUMNS[0]) >= 0, F.col(MINUTES_COLUMNS[0])))
+    valid = (
+        read_table(spark, data_dir, "account_snapshots")
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY, "snapshot_at")
+        .agg(F.max(F.struct("received_at", "snapshot_id", usage.alias("usage"), "customer_service_calls")).alias("s"))
+        .select(KEY, "snapshot_at", "s.usage", "s.customer_service_calls")
+    )
+    gaps = next_within_key(valid, KEY, "snapshot_at", "snapshot_at", "next_at")
+    days = (F.unix_micros("next_at") - F.unix_micros("snapshot_at")) / F.lit(86_400_000_000.0)
+    behaviour = gaps.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max(F.when(F.col("usage").isNotNull(), F.struct("snapshot_at", "usage"))).alias("latest"),
+        F.avg("usage").alias("mean"),
+        F.max("customer_service_calls").alias("service_calls_max"),
+        F.max(days).alias("longest_gap_days"),
+    )
+    customers = read_table(spark, data_dir, "churn_train").select(KEY).distinct()
+    enriched = customers.join(behaviour, KEY, "left").select(
+        KEY,
+        F.coalesce("snapshots", F.lit(0)).cast("bigint").alias("snapshots"),
+        F.when(F.col("mean") != 0, F.col("latest.usage") / F.col("mean")).alias("usage_ratio"),
+        "service_calls_max",
+        "longest_gap_days",
+    )
+    out = lake.workspace(spark, "behavioural_enrichment", data_dir)
+    lake.write_table(enriched, f"{out}/customers")
+    return lake.read_lake(spark, f"{out}/customers")
+
+
+BEHAVIOURAL_ENRICHMENT_SQL = """
+WITH valid AS (
+  SELECT account_id, snapshot_at, customer_service_calls,
+         CASE WHEN total_day_minutes >= 0 AND total_eve_minutes >= 0 AND total_night_minutes >= 0 AND total_intl_minutes >= 0
+              THEN total_day_minutes + total_eve_minutes + total_night_minutes + total_intl_minutes END AS usage
+  FROM account_snapshots WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id, snapshot_at ORDER BY received_at DESC, snapshot_id DESC) = 1),
+gaps AS (
+  SELECT *, (epoch_us(lead(snapshot_at) OVER (PARTITION BY account_id ORDER BY snapshot_at)) - epoch_us(snapshot_at)) / 86400000000.0 AS gap FROM valid),
+behaviour AS (
+  SELECT account_id, count(*) AS snapshots, arg_max(usage, snapshot_at) FILTER (usage IS NOT NULL) / nullif(avg(usage), 0) AS usage_ratio,
+         max(customer_service_calls) AS service_calls_max, max(gap) AS longest_gap_days
+  FROM gaps GROUP BY account_id)
+SELECT account_id, coalesce(snapshots, 0)::BIGINT AS snapshots, usage_ratio, service_calls_max, longest_gap_days
+FROM (SELECT DISTINCT account_id FROM churn_train) LEFT JOIN behaviour USING (account_id)
+"""

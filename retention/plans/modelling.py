@@ -19,6 +19,7 @@ from retention.operators import features as fc
 from retention.operators import metrics
 from retention.operators import models as ml
 from retention.operators import sampling
+from retention.operators.profiling import round_doubles
 from retention.plans.data_quality import PREPARED_SQL
 from retention.plans.sampling import SEED, prepared_test, prepared_train
 from retention.sources import lake
@@ -320,8 +321,8 @@ def compare_models(train: DataFrame, test: DataFrame, digits: int = 3) -> DataFr
     cols = []
     for out, src in _COMPARISON_METRICS:
         for split in ("train", "test"):
-            cols.append(F.round(F.max(F.when(F.col("split") == split, F.col(src))), digits).alias(f"{out}_{split}"))
-    return _bounded_result(report.groupBy("classifier").agg(*cols), train)
+            cols.append(F.max(F.when(F.col("split") == split, F.col(src))).alias(f"{out}_{split}"))
+    return _bounded_result(round_doubles(report.groupBy("classifier").agg(*cols), digits), train)
 
 
 def cv_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,14 +389,19 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICHED_FEATURES = PREPARED_FEATURES + ["age_code", "household_code", "income_code", "dwelling_code"]
 
 
+MISSING = "(missing)"
+
+
 def _enriched_frame(df: DataFrame, vendor: DataFrame) -> DataFrame:
     """Prepared rows with vendor attributes; a missing number is coded -1,
-    below every real value."""
+    below every real value, and a missing category is one of its own."""
     joined = df.join(vendor.drop("as_of"), KEY, "left")
     return joined.withColumns(
         {
             "age_code": F.coalesce(F.col("age").cast("double"), F.lit(-1.0)),
             "household_code": F.coalesce(F.col("household_size").cast("double"), F.lit(-1.0)),
+            "income_band": F.coalesce("income_band", F.lit(MISSING)),
+            "dwelling": F.coalesce("dwelling", F.lit(MISSING)),
         }
     )
 
@@ -412,8 +418,8 @@ def enriched_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = ml.with_label(prepared_train(spark, data_dir))
     test = ml.with_label(prepared_test(spark, data_dir))
     vendor = vendor_choice(read_table(spark, data_dir, "demographics"))
-    # Categories are indexed alphabetically; NULL and unseen values share
-    # an extra index of their own.
+    # Categories are indexed alphabetically; those first seen in test rows
+    # share an extra index.
     categories = [
         StringIndexer(inputCol=c, outputCol=o, handleInvalid="keep", stringOrderType="alphabetAsc")
         for c, o in (("income_band", "income_code"), ("dwelling", "dwelling_code"))

@@ -105,9 +105,14 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The newest committed churn model, trained first if there is none."""
+    return saved_run(spark, data_dir)[1]
+
+
+def saved_run(spark: SparkSession, data_dir: str) -> tuple[int, PipelineModel]:
+    """The newest committed churn model with the number of its run."""
     folder = model_folder(spark, data_dir)
     run = latest_run(spark, folder) or train_model(spark, data_dir, folder)
-    return PipelineModel.load(f"{run}/model")
+    return int(run.rsplit("=", 1)[1]), PipelineModel.load(f"{run}/model")
 
 
 def score_rows(model: PipelineModel, prepared: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ import os
 import re
 import tempfile
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +27,14 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared folder, from ``spark.checkpoint.dir``.
 
     When a local session has none set, a fresh temporary folder is taken and
-    registered as the session's checkpoint folder.
+    registered as the session's checkpoint folder. On a cluster that would be
+    another disk on each machine, so there the setting is required.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="retention-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)

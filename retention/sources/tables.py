@@ -53,6 +53,9 @@ def read_csv_export(
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # Quoted text may hold quotes, doubled, and line breaks.
+        .option("escape", '"')
+        .option("multiLine", True)
     )
     if schema is not None:
         reader = reader.schema(schema)

@@ -30,12 +30,18 @@ FEED = "account_snapshots"
 # Part of every checkpoint path: a changed streaming plan starts new state
 # instead of resuming state written by an incompatible plan.
 STATE_VERSION = 1
+# Files of the feed in one micro-batch, at most, so that a backlog comes in
+# batches of bounded size.
+FILES_PER_BATCH = 200
 _ORDER = ["snapshot_at", "received_at", "snapshot_id"]
 
 
 class _BatchWriter:
-    """foreachBatch target that commits one table version per batch and
-    removes the versions this run itself superseded."""
+    """foreachBatch target that commits one table version per batch.
+
+    Versions that this run wrote are removed once a later one no longer needs
+    them. The predecessor stays until the next batch begins: until then this
+    batch may run again, and starts from it."""
 
     def __init__(self, spark: SparkSession, handler):
         self.spark = spark
@@ -45,10 +51,10 @@ class _BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         for table, previous in self.handler(batch, batch_id):
             mine = self.written.setdefault(table, set())
+            for old in [v for v in mine if previous is not None and v < previous]:
+                lake.remove_path(self.spark, f"{table}/v={old}")
+                mine.discard(old)
             mine.add(batch_id)
-            if previous is not None and previous in mine and previous != batch_id:
-                lake.remove_path(self.spark, f"{table}/v={previous}")
-                mine.discard(previous)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -91,7 +97,7 @@ def unusable_message():
 def start_ingest(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each new snapshot_id once to ``out``/snapshots and each
     unusable message once to ``out``/quarantine."""
-    stream = stream_table(spark, data_dir, FEED).dropDuplicates(["snapshot_id"])
+    stream = stream_table(spark, data_dir, FEED, FILES_PER_BATCH).dropDuplicates(["snapshot_id"])
 
     def handle(batch: DataFrame, batch_id: int):
         batch = batch.withColumn("_bad", unusable_message()).persist()
@@ -135,7 +141,7 @@ def start_latest(spark: SparkSession, data_dir: str, out: str, trigger: dict | N
     def handle(batch: DataFrame, batch_id: int):
         return [(table, lake.upsert_version(spark, table, batch, [KEY], batch_id))]
 
-    stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED))
+    stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
     return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
 
 
@@ -171,16 +177,18 @@ def start_live_scoring(
         # current snapshots get a new one.
         return [(table, lake.upsert_version(spark, table, scored, [KEY], batch_id, batch.select(KEY)))]
 
-    stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED))
+    stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
     return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
 
 
 def live_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current churn score per account as the feed arrives."""
-    from retention.plans.training import saved_model
+    from retention.plans.training import saved_run
 
-    model = saved_model(spark, data_dir)
-    out = _paths(spark, "live_churn_scoring", data_dir)
+    # Each model run has its own scores and checkpoint, so a table never
+    # mixes the scores of two models.
+    run, model = saved_run(spark, data_dir)
+    out = f"{_paths(spark, 'live_churn_scoring', data_dir)}/model-{run}"
     run_available(start_live_scoring(spark, data_dir, out, model))
     return lake.read_current_or_empty(spark, f"{out}/scores", LIVE_SCORE_SCHEMA)
 
@@ -223,17 +231,17 @@ def start_alerts(
         prev_a = lake.upsert_version(spark, alerts, first, [KEY], batch_id, touched)
         return [(crossing, prev_c), (alerts, prev_a)]
 
-    stream = valid_versions(stream_table(spark, data_dir, FEED))
+    stream = valid_versions(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
     return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
 
 
 def risk_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """One alert per account at its first snapshot scoring at or above the
     threshold."""
-    from retention.plans.training import saved_model
+    from retention.plans.training import saved_run
 
-    model = saved_model(spark, data_dir)
-    out = _paths(spark, "risk_threshold_alerts", data_dir)
+    run, model = saved_run(spark, data_dir)
+    out = f"{_paths(spark, 'risk_threshold_alerts', data_dir)}/model-{run}"
     run_available(start_alerts(spark, data_dir, out, model, threshold))
     return lake.read_current_or_empty(spark, f"{out}/alerts", ALERT_SCHEMA)
 
@@ -247,7 +255,7 @@ DETAIL_SCHEMA = "window_start timestamp, collector string, account_id bigint, me
 def start_windows(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     detail, windows = f"{out}/detail", f"{out}/windows"
     stream = (
-        stream_table(spark, data_dir, FEED)
+        stream_table(spark, data_dir, FEED, FILES_PER_BATCH)
         .dropDuplicates(["snapshot_id"])
         .groupBy(F.window("snapshot_at", "1 hour").start.alias("window_start"), "collector", KEY)
         .agg(F.count(F.lit(1)).alias("messages"))
