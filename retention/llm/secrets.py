@@ -3,8 +3,8 @@
 Rules for assignments, access keys and hexadecimal keys always count. Every
 other long token is a candidate for a small character convolutional network,
 which reads the token with its surroundings. It is trained on labelled findings,
-its probabilities are calibrated on findings held back, and its threshold is the
-highest one that still finds a given share of those.
+its probabilities are calibrated on findings held back, and its threshold is one
+half, or as much lower as it takes to find a given share of those.
 """
 
 from __future__ import annotations
@@ -113,13 +113,13 @@ class Network:
                     w -= rate * g / (np.sqrt(s) + 1e-4)
 
     def calibrate(self, codes: np.ndarray, labels: np.ndarray) -> None:
-        """Fit slope and shift of the log odds to findings held back, then take the highest threshold with enough recall."""
+        """Fit slope and shift of the log odds to findings held back, then take one half as threshold, or less if recall needs it."""
         raw = self.raw(codes)
         for _ in range(500):
             miss = 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30))) - labels
             self.slope, self.shift = self.slope - 0.02 * ((miss * raw).mean() + 0.01 * self.slope), self.shift - 0.1 * miss.mean()
         scores = np.sort(1 / (1 + np.exp(-np.clip(self.slope * raw[labels == 1] + self.shift, -30, 30))))
-        self.threshold = float(scores[int((1 - RECALL) * len(scores))])
+        self.threshold = min(0.5, float(scores[int((1 - RECALL) * len(scores))]))
 
 
 def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -134,7 +134,8 @@ def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
                 known = rule_spans(value or "", bool(runs))
                 out += [(surroundings(value, value.find(ASSIGN.match(value, a)[2], a) if kind == "assign" else a), 1) for kind, a, _ in known]
                 out += [(surroundings(value, a), 0) for a, b in runs if not any(x < b and a < y for _, x, y in known)]
-            out += [(" " * BEFORE + x[BEFORE:], y) for x, y in out]  # so that the token itself counts, not only what announces it
+            # Again with what comes before another finding, so that the token itself counts, not only what announces it.
+            out += [(other[:BEFORE] + own[BEFORE:], label) for (own, label), (other, _) in zip(out, out[-1:] + out[:-1], strict=True)]
             return tuple(zip(*out, strict=True)) if out else None
 
         return find

@@ -23,6 +23,8 @@ from retention.llm.links import components
 
 #: Bits of the smallest signatures, and children of a tree's node. A signature has at least two bits for each shingle, in steps of a factor of two.
 BITS, FANOUT = 256, 8
+#: 64-bit words of signatures that are compared at once.
+COMPARED = 1_000_000
 #: Shingles known as frequent, at most. They only order a set's shingles, so any number gives the same links.
 FREQUENT = 1 << 18
 #: Documents in one tree; larger meetings are split into pairs of blocks.
@@ -216,12 +218,13 @@ def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray
         at = np.arange(0, len(level["extra"]), FANOUT)
         level = {k: (np.bitwise_or if k == "bits" else np.minimum if k.startswith("low") else np.maximum).reduceat(v, at) for k, v in level.items()}
         levels.append(level)
+    most = max(1, COMPARED // bitmaps.shape[1])
     found = [(np.zeros(0, np.int64),) * 2]
     waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while waiting:
         depth, a, b = waiting.pop()
-        if len(a) > 100_000:
-            waiting += [(depth, a[:50_000], b[:50_000]), (depth, a[50_000:], b[50_000:])]
+        if len(a) > most:
+            waiting += [(depth, a[i : i + most], b[i : i + most]) for i in range(0, len(a), most)]
             continue
         level = levels[depth]
         apart = (level["low_part"][a] != level["high_part"][b]) | (level["high_part"][a] != level["low_part"][b])
