@@ -23,6 +23,8 @@ from retention.llm.links import components
 
 #: Bits of the smallest signatures, and children of a tree's node. A signature has at least two bits for each shingle, in steps of a factor of two.
 BITS, FANOUT = 256, 8
+#: Pairs of each set that are compared before all others.
+CLOSEST = 3
 #: 64-bit words of signatures that are compared at once.
 COMPARED = 1_000_000
 #: Shingles known as frequent, at most. They only order a set's shingles, so any number gives the same links.
@@ -52,9 +54,11 @@ def shingle_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     near = meetings.join(nodes, "node").join(heads, "head").where(_may_link(percent)).select("a", F.col("id").alias("b"))
     links = texts.pinned(_verified(near, rows, size, percent))
     known = components(links)
-    near = _tree_pairs(meetings, nodes, known, percent)
-    more = texts.pinned(_verified(near, rows, size, percent))
-    known = components(known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)) if not more.isEmpty() else known
+    # The likeliest pairs of each set first: they connect most groups of copies, whose other pairs then need no comparison.
+    for likeliest in (CLOSEST, None):
+        near = _tree_pairs(meetings, nodes, known, percent, likeliest)
+        more = texts.pinned(_verified(near, rows, size, percent))
+        known = components(known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)) if not more.isEmpty() else known
 
     classes = nodes.select("node", "id").join(known, "id", "left").select("node", F.coalesce("component", "id").alias("component_id"))
     return sets.select("id", "n_shingles", "node").join(classes, "node", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
@@ -172,8 +176,8 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Dat
     return texts.map_texts(joined, F.array("text_a", "text_b"), "similar boolean", start, keep=["a", "b"]).where("similar").select("a", "b")
 
 
-def _tree_pairs(meetings: DataFrame, nodes: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet at a third one, may be similar and aren't connected yet."""
+def _tree_pairs(meetings: DataFrame, nodes: DataFrame, known: DataFrame, percent: int, likeliest: int | None) -> DataFrame:
+    """Pairs of sets that meet at a third one, may be similar and aren't connected yet: all, or the likeliest few of each set."""
     labelled = nodes.join(known, "id", "left").select("node", "id", "n_shingles", "signature", F.coalesce("component", "id").alias("component"))
     label = labelled.select("node", "component")
     members = meetings.join(label, "node")
@@ -197,15 +201,22 @@ def _tree_pairs(meetings: DataFrame, nodes: DataFrame, known: DataFrame, percent
         begins, longs = np.asarray(lists.offsets), np.asarray(lists.values).view(np.uint64)
         bitmaps = longs[begins[:-1, None] + np.arange(width)] | longs[begins[1:, None] - width + np.arange(width)]
         split = group["low"][0].as_py() != group["high"][0].as_py()
-        a, b = similar_leaves(bitmaps, tree[1], tree[0], side if split else None, percent)
+        a, b, overlap = similar_leaves(bitmaps, tree[1], tree[0], side if split else None, percent)
+        if likeliest:
+            chosen = np.zeros(len(a), bool)
+            for own in (a, b):
+                order = np.lexsort((-overlap, own))
+                ahead = np.searchsorted(own[order], own[order])
+                chosen[order[np.arange(len(a)) - ahead < likeliest]] = True
+            a, b = a[chosen], b[chosen]
         ids = group["id"].combine_chunks()
         return pa.table([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
 
     return rows.groupBy("head", "low", "high", "width").applyInArrow(join, schema).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets in different components whose overlap may suffice, by dual traversal of a signature tree.
+def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of sets in different components whose overlap may suffice, by dual traversal of a signature tree, and their greatest overlap relative to their sizes.
 
     With `side` only pairs of one true and one false side count.
     """
@@ -219,7 +230,7 @@ def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray
         level = {k: (np.bitwise_or if k == "bits" else np.minimum if k.startswith("low") else np.maximum).reduceat(v, at) for k, v in level.items()}
         levels.append(level)
     most = max(1, COMPARED // bitmaps.shape[1])
-    found = [(np.zeros(0, np.int64),) * 2]
+    found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
     waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while waiting:
         depth, a, b = waiting.pop()
@@ -235,7 +246,8 @@ def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray
         enough = (100 + percent) * _overlap(level, a, b) >= percent * least
         a, b = a[enough], b[enough]
         if not depth:
-            found.append((order[a[a < b]], order[b[a < b]]))
+            a, b = a[a < b], b[a < b]
+            found.append((order[a], order[b], _overlap(level, a, b) / (level["low_size"][a] + level["low_size"][b])))
         elif len(a):
             below = len(levels[depth - 1]["extra"])
             children = np.arange(FANOUT)
