@@ -7,11 +7,14 @@ with. There, trees of signatures find the pairs that can be similar enough: a
 leaf holds a bitmap of one set's shingles and its size, a node the OR of its
 children's bitmaps and their range of sizes. Two nodes are compared only while
 the greatest overlap that their bitmaps and sizes allow reaches the threshold.
-What remains is compared exactly on the whole texts.
+What remains is compared exactly on the whole texts, and only until the sets
+are connected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,14 +26,12 @@ from retention.llm.links import components
 
 #: Bits of the smallest signatures, and children of a tree's node. A signature has at least two bits for each shingle, in steps of a factor of two.
 BITS, FANOUT = 256, 8
-#: Pairs of each set that are compared before all others.
-CLOSEST = 3
 #: 64-bit words of signatures that are compared at once.
 COMPARED = 1_000_000
 #: Shingles known as frequent, at most. They only order a set's shingles, so any number gives the same links.
 FREQUENT = 1 << 18
-#: Documents in one tree; larger meetings are split into pairs of blocks.
-TREE = 20_000
+#: Shingles of the sets in one block; larger meetings are split into pairs of blocks.
+TREE = 1_000_000
 
 WORDS = texts.word_table(" \t\n\x0b\x0c\r")
 
@@ -54,11 +55,8 @@ def shingle_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     near = meetings.join(nodes, "node").join(heads, "head").where(_may_link(percent)).select("a", F.col("id").alias("b"))
     links = texts.pinned(_verified(near, rows, size, percent))
     known = components(links)
-    # The likeliest pairs of each set first: they connect most groups of copies, whose other pairs then need no comparison.
-    for likeliest in (CLOSEST, None):
-        near = _tree_pairs(meetings, nodes, known, percent, likeliest)
-        more = texts.pinned(_verified(near, rows, size, percent))
-        known = components(known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)) if not more.isEmpty() else known
+    more = texts.pinned(_connecting(meetings, nodes, known, rows, size, percent))
+    known = components(known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)) if not more.isEmpty() else known
 
     classes = nodes.select("node", "id").join(known, "id", "left").select("node", F.coalesce("component", "id").alias("component_id"))
     return sets.select("id", "n_shingles", "node").join(classes, "node", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
@@ -176,49 +174,86 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Dat
     return texts.map_texts(joined, F.array("text_a", "text_b"), "similar boolean", start, keep=["a", "b"]).where("similar").select("a", "b")
 
 
-def _tree_pairs(meetings: DataFrame, nodes: DataFrame, known: DataFrame, percent: int, likeliest: int | None) -> DataFrame:
-    """Pairs of sets that meet at a third one, may be similar and aren't connected yet: all, or the likeliest few of each set."""
+def _connecting(meetings: DataFrame, nodes: DataFrame, known: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links a, b between sets that meet at a third one: enough to connect all that are linked there and aren't connected yet."""
     labelled = nodes.join(known, "id", "left").select("node", "id", "n_shingles", "signature", F.coalesce("component", "id").alias("component"))
-    label = labelled.select("node", "component")
-    members = meetings.join(label, "node")
-    open_heads = members.groupBy("head").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("head", F.ceil(F.col("members") / TREE).cast("int").alias("parts"))
+    members = meetings.join(labelled.select("node", "component", "n_shingles"), "node")
+    open_heads = members.groupBy("head").agg(F.sum("n_shingles").alias("shingles"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("head", F.ceil(F.col("shingles") / TREE).cast("int").alias("parts"))
     dealt = (
-        members.join(open_heads, "head")
+        meetings.join(open_heads, "head")
         .withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .select("head", "node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), F.expr("part > other").alias("right"))
     )
     # Sets meet others of their own width; those that may link to a set of half the width meet these too, folded.
     widths = F.expr(f"if(size(signature) > {BITS // 64} and {percent} * n_shingles <= {100 * 16} * size(signature), array(size(signature), size(signature) div 2), array(size(signature)))")
-    rows = dealt.join(labelled, "node").select("head", "low", "high", "right", "id", "component", "n_shingles", "signature", F.explode(widths).alias("width"))
-    schema = T.StructType([T.StructField("a", nodes.schema["id"].dataType), T.StructField("b", nodes.schema["id"].dataType)])
-
-    def join(group: pa.Table) -> pa.Table:
-        side = np.asarray(group["right"].combine_chunks().cast(pa.int8())).astype(bool)
-        tree = [np.asarray(group[c].combine_chunks()) for c in ("component", "n_shingles")]
-        width = group["width"][0].as_py()
-        lists = group["signature"].combine_chunks()
-        begins, longs = np.asarray(lists.offsets), np.asarray(lists.values).view(np.uint64)
-        bitmaps = longs[begins[:-1, None] + np.arange(width)] | longs[begins[1:, None] - width + np.arange(width)]
-        split = group["low"][0].as_py() != group["high"][0].as_py()
-        a, b, overlap = similar_leaves(bitmaps, tree[1], tree[0], side if split else None, percent)
-        if likeliest:
-            chosen = np.zeros(len(a), bool)
-            for own in (a, b):
-                order = np.lexsort((-overlap, own))
-                ahead = np.searchsorted(own[order], own[order])
-                chosen[order[np.arange(len(a)) - ahead < likeliest]] = True
-            a, b = a[chosen], b[chosen]
+    met = dealt.join(labelled, "node").select("head", "low", "high", "right", "id", "component", "n_shingles", "signature", F.explode(widths).alias("width"))
+    block = ["head", "low", "high", "width"]
+
+    def promising(group: pa.Table) -> pa.Table:
+        chosen = np.zeros(group.num_rows, bool)
+        for a, b in _candidates(group, percent):
+            chosen[a] = chosen[b] = True
+        return group.filter(pa.array(chosen))
+
+    def connect(group: pa.Table) -> pa.Table:
+        sets = ExactSets(group["text"].to_pylist(), np.asarray(group["component"].combine_chunks()), size, percent)
+        links = [link for a, b in _candidates(group, percent) for link in sets.connect(a, b)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
         ids = group["id"].combine_chunks()
         return pa.table([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
 
-    return rows.groupBy("head", "low", "high", "width").applyInArrow(join, schema).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of sets in different components whose overlap may suffice, by dual traversal of a signature tree, and their greatest overlap relative to their sizes.
-
-    With `side` only pairs of one true and one false side count.
+    near = texts.pinned(met.groupBy(*block).applyInArrow(promising, met.schema))
+    found = texts.with_ids(rows.where("text is not null"), near.select("id").distinct(), "id")
+    schema = T.StructType([T.StructField("a", nodes.schema["id"].dataType), T.StructField("b", nodes.schema["id"].dataType)])
+    return near.join(found, "id").groupBy(*block).applyInArrow(connect, schema)
+
+
+def _candidates(group: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a block's rows that may be similar by their signatures, taken at the block's width."""
+    component, sizes = (np.asarray(group[c].combine_chunks()) for c in ("component", "n_shingles"))
+    lists, width = group["signature"].combine_chunks(), group["width"][0].as_py()
+    begins, longs = np.asarray(lists.offsets), np.asarray(lists.values).view(np.uint64)
+    bitmaps = longs[begins[:-1, None] + np.arange(width)] | longs[begins[1:, None] - width + np.arange(width)]
+    split = group["low"][0].as_py() != group["high"][0].as_py()
+    side = np.asarray(group["right"].combine_chunks().cast(pa.int8())).astype(bool) if split else None
+    return similar_leaves(bitmaps, sizes, component, side, percent)
+
+
+class ExactSets:
+    """Shingle sets of whole texts, and which of them are connected by links so far."""
+
+    def __init__(self, values: list[str], component: np.ndarray, size: int, percent: int):
+        shingles, _, self.ahead = _shingles(values, size)
+        self.counts, self.percent = np.diff(self.ahead), percent
+        self.places = np.unique(shingles, return_inverse=True)[1]
+        self.inside = np.zeros(len(shingles), np.int64)
+        self.label = np.unique(component, return_inverse=True)[1]
+
+    def connect(self, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+        """Compare pairs of sets that aren't connected yet; returns the links that connect some."""
+        order = np.argsort(a, kind="stable")
+        owners, begins = np.unique(a[order], return_index=True)
+        links = []
+        for one, others in zip(owners.tolist(), np.split(b[order], begins[1:]), strict=True):
+            others = others[self.label[others] != self.label[one]]
+            if not len(others):
+                continue
+            counts, own = self.counts[others], self.places[self.ahead[one] : self.ahead[one + 1]]
+            self.inside[own] = 1
+            common = np.add.reduceat(self.inside[self.places[texts.ragged(self.ahead[others], counts)]], np.cumsum(counts) - counts)
+            self.inside[own] = 0
+            for other in others[(100 + self.percent) * common >= self.percent * (len(own) + counts)].tolist():
+                if self.label[one] != self.label[other]:
+                    links.append((one, other))
+                    self.label[self.label == self.label[other]] = self.label[one]
+        return links
+
+
+def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray, side: np.ndarray | None, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of sets in different components whose overlap may suffice, by dual traversal of a signature tree.
+
+    They come in batches, as the traversal finds them. With `side` only pairs of one true and one false side count.
     """
     order = np.lexsort((sizes, component))
     bits = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
@@ -230,7 +265,6 @@ def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray
         level = {k: (np.bitwise_or if k == "bits" else np.minimum if k.startswith("low") else np.maximum).reduceat(v, at) for k, v in level.items()}
         levels.append(level)
     most = max(1, COMPARED // bitmaps.shape[1])
-    found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
     waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while waiting:
         depth, a, b = waiting.pop()
@@ -247,14 +281,14 @@ def similar_leaves(bitmaps: np.ndarray, sizes: np.ndarray, component: np.ndarray
         a, b = a[enough], b[enough]
         if not depth:
             a, b = a[a < b], b[a < b]
-            found.append((order[a], order[b], _overlap(level, a, b) / (level["low_size"][a] + level["low_size"][b])))
+            if len(a):
+                yield order[a], order[b]
         elif len(a):
             below = len(levels[depth - 1]["extra"])
             children = np.arange(FANOUT)
             a, b = (np.broadcast_to(x, (len(a), FANOUT, FANOUT)).ravel() for x in ((a * FANOUT)[:, None, None] + children[:, None], (b * FANOUT)[:, None, None] + children))
             real = (a < below) & (b < below) & (a <= b)
             waiting.append((depth - 1, a[real], b[real]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _overlap(level: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:

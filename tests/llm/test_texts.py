@@ -117,11 +117,25 @@ def test_signature_tree_loses_no_similar_pair():
     bits = np.zeros((len(sets), 256), bool)
     for i, s in enumerate(sets):
         bits[i, [x % 256 for x in s]] = True
-    pairs = set(zip(*(x.tolist() for x in shingle_join.similar_leaves(np.packbits(bits, axis=1).view(np.uint64), np.array([len(s) for s in sets]), np.arange(len(sets)), None, 75)[:2])))
+    batches = shingle_join.similar_leaves(np.packbits(bits, axis=1).view(np.uint64), np.array([len(s) for s in sets]), np.arange(len(sets)), None, 75)
+    pairs = {pair for a, b in batches for pair in zip(a.tolist(), b.tolist(), strict=True)}
     wanted = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
     assert wanted <= {tuple(sorted(p)) for p in pairs} and len(pairs) < 400
 
 
+def test_connecting_links_join_all_similar_sets_once():
+    values = [" ".join(f"w{i}" for i in range(k, k + 100)) for k in (0, 3, 6, 9, 500, 503, 900)]
+    sets = shingle_join.ExactSets(values, np.array([0, 1, 2, 2, 4, 5, 6]), 5, 75)
+    a, b = np.array(list(itertools.combinations(range(7), 2))).T
+    assert len(sets.connect(a, b)) == 3 and sets.connect(a, b) == []
+    assert sets.label[0] == sets.label[3] and len(set(sets.label.tolist())) == 3
+
+
+def test_near_duplicates_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TREE", 300)
+    test_near_duplicates_match_brute_force(spark)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
