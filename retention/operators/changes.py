@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from retention.operators.ordering import next_within_key
 
 IMAGE = ["state", "area_code", "account_length", "international_plan", "voice_mail_plan"]
+MASTER_SCHEMA = (
+    "account_id bigint, state string, area_code int, account_length int, international_plan string, "
+    "voice_mail_plan string, last_lsn bigint, updated_at timestamp, is_deleted boolean"
+)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -24,40 +28,18 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     ).select("account_id", "last_lsn", "c.op", F.col("c.committed_at").alias("updated_at"), *[f"c.{c}" for c in IMAGE])
 
 
-def merge_into_master(master: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Apply a change feed to the master table.
+def newer_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """The master's new rows: each account's latest change, where it is newer than the master's.
 
-    The master keeps a tombstone (``is_deleted``) for deleted accounts so
-    that an older change replayed later cannot bring the account back. A
-    change applies only when its lsn is greater than the account's last_lsn,
-    which makes merging idempotent and order-independent across batches.
+    A deleted account keeps a row (``is_deleted``), so that an older change
+    replayed later cannot bring it back. Comparing lsns makes merging
+    idempotent and independent of the order of batches.
     """
-    latest = latest_changes(changes).select(
-        "account_id", *IMAGE, "last_lsn", "updated_at", (F.col("op") == "D").alias("is_deleted")
-    )
-    cols = ["account_id", *IMAGE, "last_lsn", "updated_at", "is_deleted"]
-    if master is None:
-        return latest.select(*cols)
-    m, c = master.alias("m"), latest.alias("c")
-    take_change = F.col("m.account_id").isNull() | (
-        F.col("c.account_id").isNotNull() & (F.col("c.last_lsn") > F.col("m.last_lsn"))
-    )
-    joined = m.join(c, F.col("m.account_id") == F.col("c.account_id"), "full_outer")
-    return joined.select(
-        *[
-            F.when(take_change, F.col(f"c.{n}")).otherwise(F.col(f"m.{n}")).alias(n)
-            for n in cols
-        ]
-    )
-
-
-def pending_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
-    """Accounts whose newest change in the feed is newer than the master."""
-    latest = latest_changes(changes).select("account_id", F.col("last_lsn").alias("_lsn"))
-    known = master.select("account_id", "last_lsn")
+    latest = latest_changes(changes).withColumn("is_deleted", F.col("op") == "D").drop("op")
+    known = master.select("account_id", F.col("last_lsn").alias("known_lsn"))
     return latest.join(known, "account_id", "left").where(
-        F.col("last_lsn").isNull() | (F.col("_lsn") > F.col("last_lsn"))
-    ).select("account_id")
+        F.col("known_lsn").isNull() | (F.col("last_lsn") > F.col("known_lsn"))
+    ).drop("known_lsn")
 
 
 def live_accounts(master: DataFrame) -> DataFrame:

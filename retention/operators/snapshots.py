@@ -21,6 +21,11 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86400 * 10**6)).cast("int"))
 
 
+def utc_week(ts: str | Column) -> Column:
+    """Monday of the calendar week in UTC."""
+    return F.date_trunc("week", utc_day(ts)).cast("date")
+
+
 def utc_hour_start(ts: str | Column) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
@@ -30,22 +35,19 @@ def delay_seconds(received: str = "received_at", event: str = "snapshot_at") ->
     return (F.unix_micros(F.col(received)) - F.unix_micros(F.col(event))) / F.lit(1e6)
 
 
-def latest_per_account(snapshots: DataFrame) -> DataFrame:
-    """Each account's snapshot with the greatest (snapshot_at, received_at,
-    snapshot_id), plus ``versions``, its number of distinct snapshot_ids.
+def latest_per_account(snapshots: DataFrame, columns: list[str], by: dict[str, Column] | None = None) -> DataFrame:
+    """``columns`` of each account's snapshot with the greatest (snapshot_at,
+    received_at, snapshot_id), which come too. With ``by``, of each account and
+    value of those expressions.
 
     ``max`` over a struct ordered by those fields is a partial aggregation,
-    so redeliveries and busy accounts are reduced before the shuffle.
+    so redeliveries and busy accounts are reduced before the shuffle. Only the
+    named columns are read.
     """
-    others = [c for c in SNAPSHOT_COLUMNS if c not in _ORDER and c != "account_id"]
-    best = F.max(F.struct(*_ORDER, *others)).alias("s")
-    agg = snapshots.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        best, F.count_distinct("snapshot_id").alias("versions")
-    )
-    return agg.select(
-        *[F.col("account_id") if c == "account_id" else F.col(f"s.{c}") for c in SNAPSHOT_COLUMNS],
-        F.col("versions").cast("bigint"),
-    )
+    best = F.max(F.struct(*_ORDER, *columns)).alias("s")
+    groups = {"account_id": F.col("account_id"), **(by or {})}
+    known = snapshots.where(F.col("account_id").isNotNull())
+    return known.groupBy(*[c.alias(name) for name, c in groups.items()]).agg(best).select(*groups, "s.*")
 
 
 def valid_versions(snapshots: DataFrame) -> DataFrame:

@@ -352,5 +352,5 @@ def load_csv_exports(spark: SparkSession, train_path: str, test_path: str, out:
         texts = [f.name for f in CSV_SCHEMA if f.dataType == StringType()]
         rows = rows.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
         lake.write_table(rows, f"{out}/{file}")
-        parts.append(spark.read.parquet(f"{out}/{file}").select(F.lit(file).alias("file"), "*"))
+        parts.append(lake.read_lake(spark, f"{out}/{file}").select(F.lit(file).alias("file"), "*"))
     return parts[0].unionByName(parts[1])

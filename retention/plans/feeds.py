@@ -19,34 +19,29 @@ from retention.sources.tables import read_table
 AS_OF_INSTANT = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 
 
-def pending_is_empty(master: DataFrame, changes: DataFrame) -> bool:
-    return not cdc.pending_changes(master, changes).limit(1).collect()
+def account_master(spark: SparkSession, path: str) -> lake.ChangeTable:
+    return lake.ChangeTable(spark, path, cdc.MASTER_SCHEMA, [KEY])
 
 
-def merge_feed(spark: SparkSession, changes: DataFrame, table: str) -> DataFrame:
-    """Merge a change feed into the versioned master at ``table``.
+def merge_feed(changes: DataFrame, master: lake.ChangeTable) -> DataFrame:
+    """Merge a change feed into the master and return all of it.
 
-    Reads the newest committed version n, writes n+1. If the job stops
-    before the new version is committed, the rerun starts again from n and
-    rewrites n+1, so nothing is applied twice.
+    Only accounts with a newer change are written, as one batch. A merge that
+    stops before that batch is committed has changed nothing, and a feed
+    without news writes nothing.
     """
-    current = lake.current_version(spark, table)
-    master = None if current is None else lake.read_current(spark, table)
-    if master is not None and pending_is_empty(master, changes):
-        # Nothing in the feed is newer than the master: keep version n.
-        return master
-    merged = cdc.merge_into_master(master, changes)
-    nxt = 0 if current is None else current + 1
-    lake.write_version(merged, table, nxt)
-    return spark.read.parquet(f"{table}/v={nxt}")
+    newer = cdc.newer_changes(master.read(), changes).persist()
+    if not newer.isEmpty():
+        last = master.last_batch()
+        master.write(0 if last is None else last + 1, newer)
+    newer.unpersist()
+    return master.read()
 
 
 def account_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed to the lake's account master, idempotently."""
-    table = lake.workspace(spark, "account_master", data_dir)
-    changes = read_table(spark, data_dir, "account_changes")
-    master = merge_feed(spark, changes, table)
-    return cdc.live_accounts(master)
+    master = account_master(spark, lake.workspace(spark, "account_master", data_dir))
+    return cdc.live_accounts(merge_feed(read_table(spark, data_dir, "account_changes"), master))
 
 
 ACCOUNT_CDC_MERGE_SQL = """
@@ -168,11 +163,6 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.
     )
 
 
-def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's latest snapshot from the feed read as a table."""
-    return snap.latest_per_account(read_table(spark, data_dir, "account_snapshots"))
-
-
 def population_stability(reference: DataFrame, live: DataFrame, features: list[str], bins: int = 10) -> DataFrame:
     """PSI of each feature between a reference and a live population.
 
@@ -211,7 +201,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability of each numeric feature, training export
     against the accounts' latest live snapshots."""
     reference = read_table(spark, data_dir, "churn_train").distinct().where(usable_condition())
-    live = latest_snapshots(spark, data_dir).where(usable_condition())
+    live = snap.latest_per_account(read_table(spark, data_dir, "account_snapshots"), NUMERIC_FEATURES).where(usable_condition())
     return population_stability(
         reference.select(*NUMERIC_FEATURES), live.select(*NUMERIC_FEATURES), NUMERIC_FEATURES
     )

@@ -20,13 +20,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retention.functions.columns import KEY, usable_condition
+from retention.functions.columns import KEY, PREPARED_FEATURES, usable_condition
 from retention.operators import features as fc
 from retention.operators import metrics
 from retention.operators import models as ml
 from retention.operators import sampling
 from retention.operators.preparation import prepare_features
-from retention.operators.snapshots import latest_per_account
+from retention.operators.snapshots import latest_per_account, utc_week, valid_versions
 from retention.plans.sampling import SEED, prepared_test, prepared_train
 from retention.sources import lake
 from retention.sources.tables import read_table
@@ -87,7 +87,10 @@ def train_model(spark: SparkSession, data_dir: str, output: str) -> str:
     run = f"{output}/run={(runs[-1] + 1) if runs else 0}"
     model.write().overwrite().save(f"{run}/model")
     reloaded = PipelineModel.load(f"{run}/model")
-    lake.write_table(holdout_metrics(ml.scored(reloaded.transform(holdout))), f"{run}/metrics")
+    # Each holdout row is scored once for all metrics.
+    scores = ml.scored(reloaded.transform(holdout)).persist()
+    holdout_metrics(scores).write.mode("overwrite").parquet(f"{run}/metrics")
+    scores.unpersist()
     _mark_committed(spark, run)
     return run
 
@@ -130,15 +133,15 @@ def batch_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = ml.scored(model.transform(ml.with_label(prepared_test(spark, data_dir))))
     out = lake.workspace(spark, "churn_scores", data_dir)
     lake.write_table(scores, out)
-    return spark.read.parquet(out)
+    return lake.read_lake(spark, out)
 
 
 def scored_latest_snapshots(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """Each account's latest snapshot, prepared and scored; accounts whose
     latest snapshot is unusable are left out."""
     model = model or saved_model(spark, data_dir)
-    latest = latest_per_account(read_table(spark, data_dir, "account_snapshots")).where(usable_condition())
-    return score_rows(model, prepare_features(latest))
+    latest = latest_per_account(read_table(spark, data_dir, "account_snapshots"), PREPARED_FEATURES)
+    return score_rows(model, prepare_features(latest.where(usable_condition())))
 
 
 def top_accounts(scores: DataFrame, k: int) -> DataFrame:
@@ -158,21 +161,6 @@ def retention_targets(spark: SparkSession, data_dir: str, k: int = 1000) -> Data
     return top_accounts(scored_latest_snapshots(spark, data_dir), k)
 
 
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(description="Train the churn model and write its holdout metrics.")
-    parser.add_argument("--input", required=True, help="folder holding churn_train.parquet")
-    parser.add_argument("--output", required=True, help="folder for model runs")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("churn-model-training").getOrCreate()
-    run = train_model(spark, args.input, args.output)
-    print(run)
-    return 0
-
-
-if __name__ == "__main__":
-    sys.exit(main())
-
-
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared training rows the churn model did not see (its 20%)."""
     _, holdout = sampling.split(ml.with_label(prepared_train(spark, data_dir)), 0.8, SEED)
@@ -216,20 +204,19 @@ def live_score_drift(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
     snapshot_at) with usable features is scored; weeks start on Monday,
     UTC.
     """
-    from retention.operators.snapshots import valid_versions
     from retention.streaming.snapshot_stream import score_snapshots
 
     model = saved_model(spark, data_dir)
     snapshots = valid_versions(read_table(spark, data_dir, "account_snapshots"))
     scored = score_snapshots(model, snapshots, ["snapshot_at"])
-    days = F.floor(F.unix_micros("snapshot_at") / F.lit(86400 * 10**6)).cast("int")
-    # 1970-01-01 was a Thursday: shift so weeks start on Monday.
-    week = F.date_from_unix_date(days - F.pmod(days + F.lit(3), F.lit(7)))
     b = F.least(F.lit(bins - 1), F.floor(F.col("probability") * F.lit(float(bins)))).cast("int")
-    counts = scored.groupBy(week.alias("week"), b.alias("bin")).agg(
+    counts = scored.groupBy(utc_week("snapshot_at").alias("week"), b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("probability").alias("p")
     )
     # counts holds weeks x bins rows, so the windows below run on a small table.
+    # It is kept, as they use it several times and scoring is the costly part.
+    lake.shared_root(spark)
+    counts = counts.checkpoint()
     per_week = Window.partitionBy("week")
     shares = counts.withColumns(
         {"rows": F.sum("n").over(per_week), "mass": F.sum("p").over(per_week)}
@@ -251,3 +238,18 @@ def live_score_drift(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
         (F.max("mass") / F.max("rows")).alias("mean_probability"),
         F.sum((p_now - p_first) * F.log(p_now / p_first)).alias("psi_vs_first"),
     )
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Train the churn model and write its holdout metrics.")
+    parser.add_argument("--input", required=True, help="folder holding churn_train.parquet")
+    parser.add_argument("--output", required=True, help="folder for model runs")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("churn-model-training").getOrCreate()
+    run = train_model(spark, args.input, args.output)
+    print(run)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

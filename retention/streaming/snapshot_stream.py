@@ -3,9 +3,8 @@
 Each job reads ``account_snapshots`` with the file stream source, keeps its
 state (seen snapshot_ids, each account's best snapshot, per-window counts)
 in the checkpointed state store, and hands every micro-batch to
-``foreachBatch``. The batch is written as version <batch id> of a lake
-table: a retried batch recomputes the same version from the same
-predecessor and overwrites it, so output is exactly once across stops and
+``foreachBatch``. A batch writes its changes under its own number, and a
+retried batch replaces them, so output is exactly once across stops and
 restarts. Late messages are never dropped: state is kept without a
 watermark, bounded by accounts and windows rather than by time.
 """
@@ -29,34 +28,13 @@ from retention.sources.tables import stream_table
 FEED = "account_snapshots"
 # Part of every checkpoint path: a changed streaming plan starts new state
 # instead of resuming state written by an incompatible plan.
-STATE_VERSION = 1
+STATE_VERSION = 2
 # Files of the feed in one micro-batch, at most, so that a backlog comes in
 # batches of bounded size.
 FILES_PER_BATCH = 200
 _ORDER = ["snapshot_at", "received_at", "snapshot_id"]
 
 
-class _BatchWriter:
-    """foreachBatch target that commits one table version per batch.
-
-    Versions that this run wrote are removed once a later one no longer needs
-    them. The predecessor stays until the next batch begins: until then this
-    batch may run again, and starts from it."""
-
-    def __init__(self, spark: SparkSession, handler):
-        self.spark = spark
-        self.handler = handler
-        self.written: dict[str, set[int]] = {}
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        for table, previous in self.handler(batch, batch_id):
-            mine = self.written.setdefault(table, set())
-            for old in [v for v in mine if previous is not None and v < previous]:
-                lake.remove_path(self.spark, f"{table}/v={old}")
-                mine.discard(old)
-            mine.add(batch_id)
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger."""
     query.awaitTermination()
@@ -105,9 +83,8 @@ def start_ingest(spark: SparkSession, data_dir: str, out: str, trigger: dict | N
             rows = batch.where(cond).drop("_bad")
             rows.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         batch.unpersist()
-        return []
 
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "append", trigger)
+    return _start(stream, handle, f"{out}/checkpoint", "append", trigger)
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,21 +112,21 @@ def best_snapshot_per_account(stream: DataFrame) -> DataFrame:
 LATEST_SCHEMA = StructType(SNAPSHOT_SCHEMA.fields + [StructField("versions", LongType())])
 
 
-def start_latest(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    table = f"{out}/current"
+def current_snapshots(spark: SparkSession, out: str) -> lake.ChangeTable:
+    return lake.ChangeTable(spark, f"{out}/current", LATEST_SCHEMA, [KEY])
 
-    def handle(batch: DataFrame, batch_id: int):
-        return [(table, lake.upsert_version(spark, table, batch, [KEY], batch_id))]
 
+def start_latest(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    table = current_snapshots(spark, out)
     stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
+    return _start(stream, lambda batch, number: table.write(number, batch), f"{out}/checkpoint", "update", trigger)
 
 
 def latest_snapshot_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table of each account's latest snapshot."""
     out = _paths(spark, "latest_snapshot_per_account", data_dir)
     run_available(start_latest(spark, data_dir, out))
-    return lake.read_current_or_empty(spark, f"{out}/current", LATEST_SCHEMA)
+    return current_snapshots(spark, out).read()
 
 
 # --- live scoring --------------------------------------------------------------
@@ -164,10 +141,14 @@ def score_snapshots(model: PipelineModel, snapshots: DataFrame, keep: list[str])
 LIVE_SCORE_SCHEMA = "account_id bigint, snapshot_id bigint, snapshot_at timestamp, probability double, prediction double"
 
 
+def live_scores(spark: SparkSession, out: str) -> lake.ChangeTable:
+    return lake.ChangeTable(spark, f"{out}/scores", LIVE_SCORE_SCHEMA, [KEY])
+
+
 def start_live_scoring(
     spark: SparkSession, data_dir: str, out: str, model: PipelineModel, trigger: dict | None = None
 ) -> StreamingQuery:
-    table = f"{out}/scores"
+    table = live_scores(spark, out)
 
     def handle(batch: DataFrame, batch_id: int):
         scored = score_snapshots(model, batch, ["snapshot_id", "snapshot_at"]).withColumn(
@@ -175,10 +156,10 @@ def start_live_scoring(
         )
         # Every account in the batch loses its old score; only usable
         # current snapshots get a new one.
-        return [(table, lake.upsert_version(spark, table, scored, [KEY], batch_id, batch.select(KEY)))]
+        table.write(batch_id, scored, removed=batch)
 
     stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
+    return _start(stream, handle, f"{out}/checkpoint", "update", trigger)
 
 
 def live_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +171,7 @@ def live_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     run, model = saved_run(spark, data_dir)
     out = f"{_paths(spark, 'live_churn_scoring', data_dir)}/model-{run}"
     run_available(start_live_scoring(spark, data_dir, out, model))
-    return lake.read_current_or_empty(spark, f"{out}/scores", LIVE_SCORE_SCHEMA)
+    return live_scores(spark, out).read()
 
 
 # --- threshold alerts ----------------------------------------------------------
@@ -207,32 +188,34 @@ def valid_versions(stream: DataFrame) -> DataFrame:
     )
 
 
-ALERT_SCHEMA = "account_id bigint, alert_at timestamp, snapshot_id bigint, probability double"
 CROSSING_SCHEMA = "account_id bigint, snapshot_at timestamp, snapshot_id bigint, probability double"
 
 
+def threshold_crossings(spark: SparkSession, out: str) -> lake.ChangeTable:
+    """Valid snapshots that score at or above the threshold."""
+    return lake.ChangeTable(spark, f"{out}/crossings", CROSSING_SCHEMA, [KEY, "snapshot_at"])
+
+
 def start_alerts(
     spark: SparkSession, data_dir: str, out: str, model: PipelineModel, threshold: float, trigger: dict | None = None
 ) -> StreamingQuery:
-    crossing, alerts = f"{out}/crossing", f"{out}/alerts"
+    crossings = threshold_crossings(spark, out)
 
     def handle(batch: DataFrame, batch_id: int):
         scored = score_snapshots(model, batch, ["snapshot_at", "snapshot_id"])
-        over = scored.where(F.col("probability") >= threshold).select(KEY, "snapshot_at", "snapshot_id", "probability")
-        prev_c = lake.upsert_version(spark, crossing, over, [KEY, "snapshot_at"], batch_id, batch.select(KEY, "snapshot_at"))
-        touched = batch.select(KEY).distinct()
-        current = spark.read.schema(CROSSING_SCHEMA).parquet(f"{crossing}/v={batch_id}")
-        first = (
-            current.join(touched, KEY, "left_semi")
-            .groupBy(KEY)
-            .agg(F.min_by(F.struct("snapshot_at", "snapshot_id", "probability"), "snapshot_at").alias("a"))
-            .select(KEY, F.col("a.snapshot_at").alias("alert_at"), "a.snapshot_id", "a.probability")
-        )
-        prev_a = lake.upsert_version(spark, alerts, first, [KEY], batch_id, touched)
-        return [(crossing, prev_c), (alerts, prev_a)]
+        # A restated snapshot that no longer reaches the threshold leaves the table.
+        crossings.write(batch_id, scored.where(F.col("probability") >= threshold), removed=batch)
 
     stream = valid_versions(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
+    return _start(stream, handle, f"{out}/checkpoint", "update", trigger)
+
+
+def first_alerts(crossings: DataFrame) -> DataFrame:
+    """One alert per account, at its earliest crossing."""
+    first = F.min_by(F.struct("snapshot_at", "snapshot_id", "probability"), "snapshot_at").alias("a")
+    return crossings.groupBy(KEY).agg(first).select(
+        KEY, F.col("a.snapshot_at").alias("alert_at"), "a.snapshot_id", "a.probability"
+    )
 
 
 def risk_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -243,53 +226,45 @@ def risk_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float =
     run, model = saved_run(spark, data_dir)
     out = f"{_paths(spark, 'risk_threshold_alerts', data_dir)}/model-{run}"
     run_available(start_alerts(spark, data_dir, out, model, threshold))
-    return lake.read_current_or_empty(spark, f"{out}/alerts", ALERT_SCHEMA)
+    lake.write_table(first_alerts(threshold_crossings(spark, out).read()), f"{out}/alerts")
+    return lake.read_lake(spark, f"{out}/alerts")
 
 
 # --- volume windows ------------------------------------------------------------
 
-WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, collector string, messages bigint, accounts bigint"
-DETAIL_SCHEMA = "window_start timestamp, collector string, account_id bigint, messages bigint"
+ACCOUNT_HOUR_SCHEMA = "window_start timestamp, collector string, account_id bigint, messages bigint"
+
+
+def account_hours(spark: SparkSession, out: str) -> lake.ChangeTable:
+    """Messages of each account per hour and collector."""
+    return lake.ChangeTable(spark, f"{out}/account_hours", ACCOUNT_HOUR_SCHEMA, ["window_start", "collector", KEY])
 
 
 def start_windows(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    detail, windows = f"{out}/detail", f"{out}/windows"
+    table = account_hours(spark, out)
     stream = (
         stream_table(spark, data_dir, FEED, FILES_PER_BATCH)
         .dropDuplicates(["snapshot_id"])
         .groupBy(F.window("snapshot_at", "1 hour").start.alias("window_start"), "collector", KEY)
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+    return _start(stream, lambda batch, number: table.write(number, batch), f"{out}/checkpoint", "update", trigger)
 
-    def handle(batch: DataFrame, batch_id: int):
-        batch = batch.persist()
-        prev_d = lake.upsert_version(spark, detail, batch, ["window_start", "collector", KEY], batch_id)
-        touched = batch.select("window_start", "collector").distinct()
-        current = spark.read.schema(DETAIL_SCHEMA).parquet(f"{detail}/v={batch_id}")
-        totals = (
-            current.join(touched, ["window_start", "collector"], "left_semi")
-            .groupBy("window_start", "collector")
-            .agg(F.sum("messages").alias("messages"), F.count(KEY).alias("accounts"))
-            .select(
-                "window_start",
-                (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                "collector",
-                F.col("messages").cast("bigint"),
-                F.col("accounts").cast("bigint"),
-            )
-        )
-        prev_w = lake.upsert_version(spark, windows, totals, ["window_start", "collector"], batch_id)
-        batch.unpersist()
-        return [(detail, prev_d), (windows, prev_w)]
 
-    return _start(stream, _BatchWriter(spark, handle), f"{out}/checkpoint", "update", trigger)
+def hourly_volume(hours: DataFrame) -> DataFrame:
+    """Messages and distinct accounts per hour and collector."""
+    totals = hours.groupBy("window_start", "collector").agg(
+        F.sum("messages").alias("messages"), F.count(KEY).alias("accounts")
+    )
+    end = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end")
+    return totals.select("window_start", end, "collector", "messages", "accounts")
 
 
 def snapshot_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly message and account counts per collector."""
     out = _paths(spark, "snapshot_volume_windows", data_dir)
     run_available(start_windows(spark, data_dir, out))
-    return lake.read_current_or_empty(spark, f"{out}/windows", WINDOW_SCHEMA)
+    return hourly_volume(account_hours(spark, out).read())
 
 
 _COLUMNS_SQL = ", ".join(SNAPSHOT_COLUMNS)

@@ -1,11 +1,12 @@
 """Cases at the edge of what the jobs promise."""
 
+import uuid
+
 import pytest
 
 from retention.functions.columns import expected_charge
 from retention.operators import profiling, sampling
 from retention.plans import exploration, feeds
-from retention.streaming import snapshot_stream as ss
 from retention.sources import lake
 from tests.conftest import data_dirs
 from tests.oracle import assert_same
@@ -31,16 +32,39 @@ def test_expected_charge_rounds_exact_half_cents_up(spark):
     assert spark.range(1).select(expected_charge(F.lit(2.5), 0.17)).first()[0] == 0.43
 
 
-def test_batch_can_run_again_after_its_successor_was_lost(spark):
+def _change_table(spark):
+    return lake.ChangeTable(spark, f"{lake.workspace(spark, 'changes')}/{uuid.uuid4().hex}", "k int, v int", ["k"])
+
+
+def test_batch_can_run_again_after_a_stop(spark):
     """A stop after a batch's write and before Spark records it runs the batch again."""
-    table = f"{lake.workspace(spark, 'replay')}/t"
-    writer = ss._BatchWriter(spark, lambda batch, n: [(table, lake.upsert_version(spark, table, batch, ["k"], n))])
-    batches = [spark.createDataFrame([(n, n)], "k int, v int") for n in range(4)]
-    for n, batch in enumerate(batches):
-        writer(batch, n)
-    ss._BatchWriter(spark, writer.handler)(batches[3], 3)
-    assert sorted(r.k for r in lake.read_current(spark, table).collect()) == [0, 1, 2, 3]
-    assert lake.versions(spark, table) == [2, 3]
+    table = _change_table(spark)
+    for n in range(6):
+        table.write(n, spark.createDataFrame([(n, n), (None, n)], "k int, v int"))
+    again = lake.ChangeTable(spark, table.path, table.schema, table.keys)
+    again.write(5, spark.createDataFrame([(5, 50)], "k int, v int"))
+    assert {tuple(r) for r in again.read().collect()} == {(None, 4), (0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 50)}
+
+
+def test_removed_keys_and_small_batches(spark):
+    table = _change_table(spark)
+    assert table.read().count() == 0
+    table.write(0, spark.range(20_000).selectExpr("int(id) AS k", "0 AS v"))
+    for n in range(1, 5):
+        changed = spark.createDataFrame([(n, n)], "k int, v int")
+        table.write(n, changed, removed=spark.createDataFrame([(n,), (n + 100,)], "k int"))
+    # The full table is written once, not with every batch.
+    assert lake.versions(spark, f"{table.path}/full") == [0]
+    got = {r.k: r.v for r in table.read().collect()}
+    assert len(got) == 19_996 and [got[n] for n in range(6)] == [0, 1, 2, 3, 4, 0]
+
+
+def test_stopped_rewrite_leaves_the_old_table(spark):
+    out = f"{lake.workspace(spark, 'replaced')}/{uuid.uuid4().hex}"
+    lake.write_table(spark.range(3), out)
+    with pytest.raises(Exception, match="stopped"):
+        lake.write_table(spark.range(5).selectExpr("id", "raise_error('stopped') AS x"), out)
+    assert lake.read_lake(spark, out).count() == 3
 
 
 @pytest.mark.parametrize("directory", data_dirs())

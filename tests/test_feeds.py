@@ -1,11 +1,14 @@
 import datetime as dt
 import math
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from retention.operators import changes as cdc
 from retention.plans import feeds
+from retention.sources import lake
 from retention.sources.tables import read_table
 from tests.conftest import data_dirs, rows
 from tests.oracle import assert_same, duckdb_frame
@@ -26,22 +29,26 @@ def test_matches_duckdb(spark, job, sql, directory):
     assert_same(job(spark, directory), sql, directory)
 
 
+def _master(spark):
+    return feeds.account_master(spark, f"{lake.workspace(spark, 'master')}/{uuid.uuid4().hex}")
+
+
 def _table(df):
     return sorted(map(tuple, cdc.live_accounts(df).collect()))
 
 
 def test_merge_is_idempotent_and_splits_compose(spark):
     changes = read_table(spark, data_dirs()[-1], "account_changes")
-    whole = cdc.merge_into_master(None, changes)
-    again = cdc.merge_into_master(whole, changes)
-    assert _table(again) == _table(whole)
+    master = _master(spark)
+    whole = _table(feeds.merge_feed(changes, master))
+    assert _table(feeds.merge_feed(changes, master)) == whole
     cut = changes.approxQuantile("lsn", [0.5], 0.0)[0]
-    first = cdc.merge_into_master(None, changes.where(F.col("lsn") <= cut))
-    second = cdc.merge_into_master(first, changes.where(F.col("lsn") > cut))
-    assert _table(second) == _table(whole)
+    older, newer = changes.where(F.col("lsn") <= cut), changes.where(F.col("lsn") > cut)
+    parts = _master(spark)
+    feeds.merge_feed(older, parts)
+    assert _table(feeds.merge_feed(newer, parts)) == whole
     # Replaying the older half after the newer one changes nothing either.
-    replay = cdc.merge_into_master(second, changes.where(F.col("lsn") <= cut))
-    assert _table(replay) == _table(whole)
+    assert _table(feeds.merge_feed(older, parts)) == whole
 
 
 def test_merge_ignores_stale_insert_after_delete(spark):
@@ -49,10 +56,9 @@ def test_merge_ignores_stale_insert_after_delete(spark):
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     # Made-up changes for the test: an insert, then a delete of the account.
     base = [(1, "I", t, 7, "NY", 415, 10, "No", "No", None), (2, "D", t, 7, None, None, None, None, None, None)]
-    master = cdc.merge_into_master(None, spark.createDataFrame(base, schema))
-    assert cdc.live_accounts(master).count() == 0
-    stale = spark.createDataFrame([base[0]], schema)
-    assert cdc.live_accounts(cdc.merge_into_master(master, stale)).count() == 0
+    master = _master(spark)
+    assert _table(feeds.merge_feed(spark.createDataFrame(base, schema), master)) == []
+    assert _table(feeds.merge_feed(spark.createDataFrame(base[:1], schema), master)) == []
 
 
 def test_history_laws(spark):
@@ -88,25 +94,19 @@ def test_psi_non_negative(spark):
 
 
 def test_rerun_of_the_same_feed_writes_no_new_version(spark):
-    from retention.sources import lake
-
     d = data_dirs()[0]
     first = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
     table = lake.workspace(spark, "account_master", d)
-    before = lake.versions(spark, table)
+    before = lake.versions(spark, f"{table}/changes")
     again = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
     assert again == first
-    assert lake.versions(spark, table) == before
+    assert lake.versions(spark, f"{table}/changes") == before
 
 
 def test_uncommitted_master_version_is_ignored(spark):
-    import os
-
-    from retention.sources import lake
-
     d = data_dirs()[0]
     first = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
-    table = lake.workspace(spark, "account_master", d)
+    table = f"{lake.workspace(spark, 'account_master', d)}/changes"
     current = lake.current_version(spark, table)
     # A stopped merge leaves the next version without its commit marker.
     partial = f"{table}/v={current + 1}"

@@ -26,16 +26,16 @@ def test_files_load_writes_usable_rows_and_rerun_is_stable(spark):
     directory = data_dirs()[0]
     first = {r["file"]: r for r in rows(dq.account_files_load(spark, directory))}
     out = lake.workspace(spark, "account_files_load", directory)
-    written = spark.read.parquet(f"{out}/accounts_train")
+    written = lake.read_lake(spark, f"{out}/accounts_train")
     n_written = written.count()
     assert n_written == first["train"]["rows_usable"]
     assert written.distinct().count() == n_written
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = lake.read_lake(spark, f"{out}/quarantine")
     assert quarantine.where("file = 'train'").count() == first["train"]["rows_quarantined"]
     assert "failing_columns" in quarantine.columns
     again = {r["file"]: r for r in rows(dq.account_files_load(spark, directory))}
     assert again == first
-    assert spark.read.parquet(f"{out}/accounts_train").count() == n_written
+    assert lake.read_lake(spark, f"{out}/accounts_train").count() == n_written
 
 
 def test_validation_lists_every_check_for_both_files(spark):
@@ -74,9 +74,9 @@ def test_preparation_writes_prepared_tables_and_quarantine(spark):
     train, test = read_exports(spark, directory)
     for file, df in (("train", train), ("test", test)):
         distinct = df.distinct()
-        assert spark.read.parquet(f"{out}/prepared_{file}").count() == distinct.where(usable_condition()).count()
+        assert lake.read_lake(spark, f"{out}/prepared_{file}").count() == distinct.where(usable_condition()).count()
         assert n_returned[file] == distinct.where(usable_condition()).count()
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = lake.read_lake(spark, f"{out}/quarantine")
     bad = train.distinct().where(~usable_condition()).count() + test.distinct().where(~usable_condition()).count()
     assert quarantine.count() == bad
     assert quarantine.where(F.size("failing_columns") == 0).count() == 0
@@ -87,7 +87,7 @@ def test_validation_quarantine_names_failed_checks(spark):
 
     directory = data_dirs()[-1]
     counts = {(r["file"], r["check"]): r["rows"] for r in rows(dq.account_validation(spark, directory))}
-    quarantine = spark.read.parquet(f"{lake.workspace(spark, 'account_validation', directory)}/quarantine")
+    quarantine = lake.read_lake(spark, f"{lake.workspace(spark, 'account_validation', directory)}/quarantine")
     assert quarantine.where(F.size("failed_checks") == 0).count() == 0
     for file in ("train", "test"):
         mine = quarantine.where(F.col("file") == file)

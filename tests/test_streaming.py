@@ -4,10 +4,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from retention.functions.columns import usable_condition
-from retention.operators.snapshots import latest_per_account
 from retention.plans.training import saved_model, scored_latest_snapshots
+from retention.sources import lake
 from retention.sources.tables import read_table
 from retention.streaming import snapshot_stream as ss
 from tests.conftest import data_dirs, rows
@@ -86,8 +86,6 @@ def test_alerts_equal_batch_rule(spark):
 
 
 def test_ingest_quarantines_each_unusable_message_once(spark):
-    from retention.sources import lake
-
     d = data_dirs()[-1]
     ss.snapshot_ingest(spark, d)
     out = lake.workspace(spark, f"snapshot_ingest-v{ss.STATE_VERSION}", d)
@@ -123,3 +121,30 @@ def test_scores_and_alerts_survive_a_restart(spark):
         F.min("snapshot_at").alias("alert_at")
     )
     assert alerts == {r["account_id"]: r["alert_at"] for r in rows(first)}
+
+
+def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
+    src = data_dirs()[-1]
+    folder, files = _split_feed(src, 5)
+    staged = os.path.join(folder, "account_snapshots.parquet")
+    os.makedirs(staged)
+    for f in files:
+        shutil.move(f, staged)
+    monkeypatch.setattr(ss, "FILES_PER_BATCH", 1)
+    write = lake.ChangeTable.write
+
+    def stops(table, batch, *args, **kwargs):
+        write(table, batch, *args, **kwargs)
+        if batch == 3:
+            raise RuntimeError("stopped after the write")
+
+    jobs = [
+        (ss.latest_snapshot_per_account, ss.LATEST_SNAPSHOT_PER_ACCOUNT_SQL),
+        (ss.snapshot_volume_windows, ss.SNAPSHOT_VOLUME_WINDOWS_SQL),
+    ]
+    for job, sql in jobs:
+        monkeypatch.setattr(lake.ChangeTable, "write", stops)
+        with pytest.raises(StreamingQueryException):
+            job(spark, folder)
+        monkeypatch.setattr(lake.ChangeTable, "write", write)
+        assert_same(job(spark, folder), sql, src)
