@@ -13,7 +13,7 @@ are connected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,22 +44,39 @@ def shingle_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     key, n_shingles and component_id, the smallest key reachable by links of at
     least `percent` per cent similarity. Texts that are null or have no word have
     no shingles and stay alone. Rows that repeat a key count as copies of it.
+    Rows without a key are linked like others, each for itself; their class has
+    a null component_id when none of its rows has a key.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    # Keys may be null or repeated, so rows are known by a hash of key and text.
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text).cast("string")).alias("id"), F.col(text).cast("string").alias("text"))
     sets = texts.pinned(_sets(rows, _frequent(rows, size), size, percent))
-    nodes = texts.pinned(sets.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "n_shingles", "signature")).alias("x")).select("node", "x.*"))
+    nodes = texts.pinned(sets.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "n_shingles", "signature")).alias("x"), F.min("key").alias("key")).select("node", "x.*", "key"))
+    repeated = texts.pinned(sets.where("node is not null").groupBy("key").agg(F.count("*").alias("times"), F.min("node").alias("low"), F.max("node").alias("high")).where("times > 1"))
+    repeats = not repeated.isEmpty()
+
+    def whole(ids: DataFrame) -> DataFrame:
+        """The text of each id, once."""
+        found = texts.with_ids(rows.where("text is not null").select("id", "text"), ids, "id")
+        return found.dropDuplicates(["id"]) if repeats else found
+
     shared = sets.select("node", F.explode("first").alias("shingle")).withColumn("head", F.expr("min(node) over (partition by shingle)"))
     meetings = texts.pinned(shared.where("head <> node").select("head", "node").distinct())
 
     heads = nodes.select(F.col("node").alias("head"), F.col("id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("signature").alias("signature_a"))
     near = meetings.join(nodes, "node").join(heads, "head").where(_may_link(percent)).select("a", F.col("id").alias("b"))
-    links = texts.pinned(_verified(near, rows, size, percent))
+    links = _verified(near, whole, size, percent)
+    if repeats:
+        same = repeated.where("key is not null and low < high").select("key", "low").join(sets.select("key", "node"), "key").select("low", "node").distinct()
+        links = links.union(same.join(nodes.select("node", F.col("id").alias("b")), "node").join(nodes.select(F.col("node").alias("low"), F.col("id").alias("a")), "low").select("a", "b"))
+    links = texts.pinned(links)
     known = components(links)
-    more = texts.pinned(_connecting(meetings, nodes, known, rows, size, percent))
+    more = texts.pinned(_connecting(meetings, nodes, known, whole, size, percent))
     known = components(known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)) if not more.isEmpty() else known
 
-    classes = nodes.select("node", "id").join(known, "id", "left").select("node", F.coalesce("component", "id").alias("component_id"))
-    return sets.select("id", "n_shingles", "node").join(classes, "node", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    classes = nodes.select("node", "id", "key").join(known, "id", "left").select("node", "key", F.coalesce("component", "id").alias("component"))
+    least = classes.groupBy("component").agg(F.min("key").alias("component_id"))
+    classes = classes.join(least, "component").select("node", "component_id")
+    return sets.select("key", "n_shingles", "node").join(classes, "node", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def _shingles(values: list[str | None], size: int, rank=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +142,7 @@ def _sets(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Dat
 
         return describe
 
-    return texts.map_texts(rows, "text", "node long, n_shingles long, signature array<long>, first array<long>", start, keep=["id"])
+    return texts.map_texts(rows, "text", "node long, n_shingles long, signature array<long>, first array<long>", start, keep=["key", "id"])
 
 
 def _signatures(shingles: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> pa.ListArray:
@@ -152,10 +169,10 @@ def _may_link(percent: int):
     return F.expr(f"if({sizes}, {100 + percent} * ({common} + {extra}) >= {percent} * (n_shingles + size_a), false)")
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, whole: Callable[[DataFrame], DataFrame], size: int, percent: int) -> DataFrame:
     """The pairs a, b whose whole texts have similar shingle sets."""
     pairs = texts.pinned(pairs.distinct())
-    found = texts.with_ids(rows.where("text is not null"), pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id")
+    found = whole(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
 
     def start():
         def similar(values):
@@ -174,7 +191,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Dat
     return texts.map_texts(joined, F.array("text_a", "text_b"), "similar boolean", start, keep=["a", "b"]).where("similar").select("a", "b")
 
 
-def _connecting(meetings: DataFrame, nodes: DataFrame, known: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def _connecting(meetings: DataFrame, nodes: DataFrame, known: DataFrame, whole: Callable[[DataFrame], DataFrame], size: int, percent: int) -> DataFrame:
     """Links a, b between sets that meet at a third one: enough to connect all that are linked there and aren't connected yet."""
     labelled = nodes.join(known, "id", "left").select("node", "id", "n_shingles", "signature", F.coalesce("component", "id").alias("component"))
     members = meetings.join(labelled.select("node", "component", "n_shingles"), "node")
@@ -204,7 +221,7 @@ def _connecting(meetings: DataFrame, nodes: DataFrame, known: DataFrame, rows: D
         return pa.table([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
 
     near = texts.pinned(met.groupBy(*block).applyInArrow(promising, met.schema))
-    found = texts.with_ids(rows.where("text is not null"), near.select("id").distinct(), "id")
+    found = whole(near.select("id").distinct())
     schema = T.StructType([T.StructField("a", nodes.schema["id"].dataType), T.StructField("b", nodes.schema["id"].dataType)])
     return near.join(found, "id").groupBy(*block).applyInArrow(connect, schema)
 

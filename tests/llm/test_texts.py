@@ -110,6 +110,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert [tuple(r) for r in got] == [(i, len(s), component[i]) for i, s in enumerate(sets)]
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    one, two, three, four = sentences(9, 4)
+    near = lambda v: v + " end"
+    rows = [(5, one), (None, one), (7, one), (3, near(one)), (None, two), (None, near(two)), (8, three), (8, three), (8, four), (9, near(four)), (None, None), (8, " ")]
+    got = shingle_join.shingle_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = sorted(((r.doc_id or 0, r.component_id or 0) for r in got if r.n_shingles))
+    assert classes == [(0, 0), (0, 0), (0, 3), (3, 3), (5, 3), (7, 3), (8, 8), (8, 8), (8, 8), (9, 8)]
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got if not r.n_shingles) == [(0, 0), (8, 8)]
+
+
 def test_signature_tree_loses_no_similar_pair():
     rng = np.random.default_rng(0)
     sets = [set(rng.choice(4000, 100, replace=False).tolist()) for _ in range(30)]
