@@ -2,7 +2,8 @@
 
 Rules for assignments, access keys and hexadecimal keys always count. Every
 other long token is a candidate for a small character convolutional network,
-which reads the token with its surroundings. It is trained on labelled findings,
+which reads the whole token with its surroundings, a window at a time; the
+highest probability counts. It is trained on labelled findings,
 its probabilities are calibrated on findings held back, and its threshold is one
 half, or as much lower as it takes to find a given share of those.
 """
@@ -10,6 +11,7 @@ half, or as much lower as it takes to find a given share of those.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "network")
 #: A candidate is a run of these characters, at least so long, with a letter and a digit.
 CANDIDATE_CHARACTERS, CANDIDATE_LENGTH = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 16
-#: What the network reads: characters before the candidate, and from its begin on.
+#: What the network reads at once: characters before a place in the candidate, and from there on.
 BEFORE, AFTER = 20, 44
+#: Windows of a candidate that are read together, and characters of all candidates that are, about.
+WINDOWS, READ = 4096, 50_000
 WIDTH, FILTERS = 5, 24
 #: Texts from which labelled findings are taken, and findings that training takes, at most.
 TRAINING_TEXTS, TRAINING_FINDINGS = 20_000, 10_000
@@ -73,6 +77,12 @@ def surroundings(value: str, begin: int) -> str:
     return value[max(0, begin - BEFORE) : begin].rjust(BEFORE) + value[begin : begin + AFTER].ljust(AFTER)
 
 
+def stretches(value: str, begin: int, end: int) -> list[str]:
+    """A candidate with what surrounds it, in pieces that overlap so that each of its windows lies in one."""
+    last = max(begin, end + BEFORE - AFTER)
+    return [value[max(0, a - BEFORE) : a].rjust(BEFORE) + value[a : min(a + WINDOWS - 1, last) + AFTER].ljust(AFTER) for a in range(begin, last + 1, WINDOWS)]
+
+
 class Network:
     """Convolution over characters, maximum over positions, and a logistic output."""
 
@@ -96,6 +106,21 @@ class Network:
         codes = np.minimum(np.array([[ord(c) for c in x] for x in found]), 128)
         return 1 / (1 + np.exp(-np.clip(self.slope * self.raw(codes) + self.shift, -30, 30)))
 
+    def highest(self, found: list[str]) -> np.ndarray:
+        """The highest probability of all windows of each text. A text has at least BEFORE + AFTER characters."""
+        codes = np.minimum(texts.code_points("".join(found)), 128)
+        steps = BEFORE + AFTER - WIDTH + 1
+        count = len(codes) - WIDTH + 1
+        strongest = sum(self.filters[k][codes[k : k + count]] for k in range(WIDTH)) + self.bias[:-1]
+        width = 1
+        while width < steps:  # maxima over ever wider windows
+            more = min(width, steps - width)
+            strongest, width = np.maximum(strongest[:-more], strongest[more:]), width + more
+        scores = 1 / (1 + np.exp(-np.clip(self.slope * (np.maximum(strongest, 0) @ self.output + self.bias[-1]) + self.shift, -30, 30)))
+        sizes = np.array([len(x) for x in found])
+        windows = sizes - BEFORE - AFTER + 1
+        return np.maximum.reduceat(scores[texts.ragged(np.cumsum(sizes) - sizes, windows)], np.cumsum(windows) - windows)
+
     def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01) -> None:
         rng = np.random.default_rng(1)
         weights = [self.filters, self.output, self.bias]
@@ -159,6 +184,19 @@ def train(findings: DataFrame) -> Network | None:
     return network
 
 
+def _batches(pieces: Iterable[tuple[tuple, str]]) -> Iterator[list[tuple[tuple, str]]]:
+    """Pieces in lists of about READ characters."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[1])
+        if size >= READ:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def find_secrets(docs: DataFrame, network: Network | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add `secrets`: kind, begin and end (characters, end exclusive) of each finding, by begin and kind.
 
@@ -175,12 +213,12 @@ def find_secrets(docs: DataFrame, network: Network | None, text: str = "text", k
                 found.append(rule_spans(value or "", bool(runs)))
                 if network and runs:
                     waiting += [(i, a, b) for a, b in candidates(value, runs, found[i])]
-            for at in range(0, len(waiting), 1000):
-                part = waiting[at : at + 1000]
-                scores = network.probability([surroundings(values[i], a) for i, a, _ in part])
-                for (i, a, b), score in zip(part, scores.tolist(), strict=True):
-                    if score >= network.threshold:
-                        found[i].append(("network", a, b))
+            taken = set()
+            for part in _batches((x, piece) for x in waiting for piece in stretches(values[x[0]], *x[1:])):
+                scores = network.highest([piece for _, piece in part])
+                taken |= {x for (x, _), score in zip(part, scores.tolist(), strict=True) if score >= network.threshold}
+            for i, a, b in taken:
+                found[i].append(("network", a, b))
             for spans in found:
                 spans.sort(key=lambda x: (x[1], KINDS.index(x[0])))
             return (pa.array([[{"kind": k, "begin": a, "end": b} for k, a, b in spans] for spans in found], kind),)

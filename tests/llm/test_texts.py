@@ -209,6 +209,24 @@ def test_network_tells_keys_from_numbers(spark):
     assert np.mean((scores >= network.threshold) == [r.label == 1 for r in other]) >= 0.95
 
 
+def test_network_reads_whole_candidates(spark, monkeypatch):
+    # Made-up keys, the network knows one by the letters "zq".
+    network = secrets.Network()
+    network.filters[:], network.output[:] = 0, 0
+    network.filters[3, ord("z"), 0] = network.filters[4, ord("q"), 0] = 1
+    network.bias[0], network.bias[-1], network.output[0] = -1, -5, 10
+    path = "static/part1/" * 20
+    values = [path + "zq81k2", "zq81k2" + path, path + " zq", path, path[:130] + "zq" + path, "a1" * 8 + " " * 27 + "zq", "a1" * 8 + " " * 26 + "zq"]
+    flagged = lambda: [[(s.kind, s.begin, s.end) for s in r.secrets] for r in secrets.find_secrets(documents(spark, values), network).orderBy("doc_id").collect()]
+    once = flagged()
+    assert once == [[("network", 0, 266)], [("network", 0, 266)], [("network", 0, 260)], [], [("network", 0, 392)], [], [("network", 0, 16)]]
+    pieces = [secrets.surroundings(v, a) for v in values[:1] for a in range(len(path) + 6 - 23)]
+    assert np.isclose(network.highest(secrets.stretches(values[0], 0, 266)).max(), network.probability(pieces).max())
+    monkeypatch.setattr(secrets, "WINDOWS", 7)
+    monkeypatch.setattr(secrets, "READ", 100)
+    assert [x for v in values for x in [network.highest(secrets.stretches(v, 0, len(v.split()[0]))).max() >= 0.5]] == [bool(x) for x in once]
+
+
 @pytest.mark.parametrize("count", [3, 400])
 def test_neighbours_recall(spark, count):
     rng = np.random.default_rng(count)
