@@ -33,9 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates. Documents without words are no duplicates."""
-    classes = shingle_join.shingle_components(docs)
-    return texts.with_ids(docs, classes.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each class of near-duplicates: one with the smallest id, or without an id if no row of the class has one.
+
+    An id may come with several texts; each counts for itself. Documents without
+    words are no duplicates, but rows that repeat an id with its text are one document.
+    """
+    name = F.struct(F.col("rest.doc_id").isNull().alias("unnamed"), F.col("rest.doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
+    rows = _apart(docs).withColumn("row", F.xxhash64(name))
+    classes = texts.pinned(shingle_join.shingle_components(_apart(docs).select(name.alias("name"), "text"), "name"))
+    kept = texts.with_ids(rows, classes.where("name <> component_id").select(F.xxhash64("name").alias("row")).distinct(), "row", "left_anti")
+    again = texts.pinned(classes.where("name = component_id and (n_shingles > 0 or not name.unnamed)").groupBy(F.xxhash64("name").alias("row")).count().where("count > 1").select("row"))
+    if not again.isEmpty():
+        kept = texts.with_ids(kept, again, "row", "left_anti").unionByName(texts.with_ids(kept, again, "row").dropDuplicates(["row"]))
+    return _together(kept, docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
