@@ -30,6 +30,8 @@ PART = 50_000
 #: A candidate is dropped when its partial distance exceeds the expected one by so many standard errors.
 DOUBT = 2.5
 STEPS = (8, 16, 32)
+#: Rounding error of a squared distance, at most, as a share of the squared lengths of both vectors.
+ROUNDING = 4e-6
 
 
 class Index:
@@ -75,7 +77,8 @@ def scan(queries: np.ndarray, vectors: np.ndarray, bound: np.ndarray) -> tuple[n
     size = queries.shape[1]
     cuts = [*(s for s in STEPS if s < size), size]
     partial = squares(queries[:, : cuts[0]], vectors[:, : cuts[0]])
-    limit = lambda seen: bound * (1 + 1e-4) * min(1.0, seen / size * (1 + DOUBT / seen**0.5) ** 2) + 1e-6
+    limit = lambda seen: bound * (1 + 1e-4) * min(1.0, seen / size * (1 + DOUBT / seen**0.5) ** 2) + ROUNDING * (queries**2).sum(axis=1)
+    partial -= np.float32(ROUNDING) * (vectors**2).sum(axis=1)
     q, v = np.nonzero(partial <= limit(cuts[0])[:, None])
     away = partial[q, v]
     for begin, end in zip(cuts, cuts[1:]):

@@ -245,6 +245,13 @@ def test_neighbours_recall(spark, count):
     assert hits >= 0.9 * total and got[0] == list(range(900, 910))
 
 
+def test_neighbours_among_copies_of_long_vectors(spark):
+    vectors = np.random.default_rng(3).normal(size=(80, 64)).astype(np.float32) * 4
+    frame = spark.createDataFrame([(100 * i + copy, v.tolist()) for i, v in enumerate(vectors) for copy in range(12)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(frame, frame.where("vec_id % 100 = 0")).collect()
+    assert sorted((r.query_id, r.vec_id, r.score) for r in got) == [(100 * i, 100 * i + copy, 0.0) for i in range(80) for copy in range(1, 11)]
+
+
 def test_classifiers_on_held_out_rows(spark):
     values = sentences(6, 200)
     marked = [v + (" you rotten scoundrel" if i % 2 else "") for i, v in enumerate(values)]
