@@ -245,6 +245,11 @@ def test_neighbours_recall(spark, count):
     assert hits >= 0.9 * total and got[0] == list(range(900, 910))
 
 
+def test_neighbours_recall_when_lists_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "COMPARED", 0)
+    test_neighbours_recall(spark, 400)
+
+
 def test_neighbours_among_copies_of_long_vectors(spark):
     vectors = np.random.default_rng(3).normal(size=(80, 64)).astype(np.float32) * 4
     frame = spark.createDataFrame([(100 * i + copy, v.tolist()) for i, v in enumerate(vectors) for copy in range(12)], "vec_id long, embedding array<float>")
