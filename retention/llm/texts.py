@@ -173,8 +173,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def words(texts: list[str | None], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts in order, with A-Z taken as a-z.
+def words(texts: list[str | None], is_word: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts in order, with A-Z taken as a-z if `fold`.
 
     `is_word` tells for each code point below 128 whether it belongs to words;
     all others do. Returns each word's hash, begin and end in its own text, and
@@ -185,7 +185,7 @@ def words(texts: list[str | None], is_word: np.ndarray) -> tuple[np.ndarray, np.
         points = code_points(joined)
         inside = is_word[np.minimum(points, 128)]
         first, last = runs(inside)
-        upper = (points >= 65) & (points <= 90)
+        upper = (points >= 65) & (points <= 90) & fold
         piece = np.searchsorted(at, first, "right") - 1
         shift = begins[piece] - at[piece]
         found.append((run_hashes((points + upper * np.uint32(32)).astype(np.uint64) + np.uint64(1), first, last), first + shift, last + shift, owner[piece]))
@@ -248,4 +248,9 @@ def with_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi")
 
 def sample_of(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """About `limit` rows at most, chosen by a hash of their key, so every run takes the same."""
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, limit / max(rows.count(), 1))))
+    return rows.where(F.xxhash64(F.lit("sample"), F.col(key)) <= sample_bound(limit, rows.count()))
+
+
+def sample_bound(limit: int, count: int) -> int:
+    """The largest 64-bit hash for which `limit` of `count` rows are expected not to exceed it."""
+    return 2**64 * min(limit, count) // max(count, 1) - 2**63 - 1 if limit < count else 2**63 - 1
