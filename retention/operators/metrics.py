@@ -3,9 +3,8 @@
 A scored table has a 0/1 ``label``, a ``prediction`` and, for ranking
 metrics, a continuous ``score``. Count-based metrics come from one grouped
 aggregation. Curves need running totals by falling score; instead of one
-global window (which runs in a single task), distinct scores are cut into
-ranges at approximate quantiles, totals per range are offset on a small
-table, and running sums are taken within each range in parallel.
+global window (which runs in a single task), distinct scores are sorted by
+ranges, and running sums are taken within each range in parallel.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retention.sources import lake
+
 CLASS_NAMES = {0.0: "Non-churn", 1.0: "Churn"}
 
 
@@ -146,61 +147,61 @@ def auc_hard(scored: DataFrame, label="label", prediction="prediction", by=()) -
 
 
 def score_totals(
-    scored: DataFrame, score="score", label="label", by=(), ranges: int = 256
+    scored: DataFrame, score="score", label="label", by=(), ranges: int | None = None
 ) -> DataFrame:
     """Per distinct score: pos, neg, and running totals pos_ge, neg_ge of
     rows scoring at least as high, plus group totals P and N.
 
-    Runs without a global sort in one task: distinct scores are bucketed at
-    approximate quantiles (``ranges`` per group), bucket totals are offset on
-    a table of at most groups x ranges rows, and running sums are taken per
-    bucket in parallel.
+    The scored rows are read once, into counts per distinct score. These are
+    sorted by ranges (``ranges`` of them, by default as many as the session's
+    shuffle partitions) and kept, so running sums go on within each range in
+    parallel, offset by the totals of the ranges before it.
     """
-    keys = list(by) or ["_group"]
-    if not by:
-        scored = scored.withColumn("_group", F.lit(0))
+    keys = list(by)
     y = F.col(label) == 1.0
-    per_score = scored.groupBy(*keys, F.col(score).alias("score")).agg(
-        F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
+    counts = scored.groupBy(*keys, F.col(score).alias("score")).agg(
+        F.count_if(y).cast("bigint").alias("pos"), F.count_if(~y).cast("bigint").alias("neg")
     )
-    if ranges <= 1:
-        bucketed = per_score.withColumn("_bucket", F.lit(0))
-    else:
-        fractions = [i / ranges for i in range(1, ranges)]
-        accuracy = max(10000, 100 * ranges)
-        sketch = per_score.groupBy(*keys).agg(F.percentile_approx("score", fractions, accuracy).alias("_bounds"))
-        # One row per group holding a fixed-size array. It is computed once
-        # and pinned as a local table: an approximate sketch may differ
-        # between evaluations, and every use must see the same boundaries.
-        bounds = scored.sparkSession.createDataFrame(sketch.collect(), sketch.schema)
-        bucketed = per_score.join(F.broadcast(bounds), keys).withColumn(
-            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("score"))), F.lit(0))
-        ).drop("_bounds")
-    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    above = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    order = [*keys, F.desc("score")]
+    dealt = counts.repartitionByRange(ranges, *order) if ranges else counts.repartitionByRange(*order)
+    ranged = lake.pinned(dealt).withColumn("_range", F.spark_partition_id())
+    # At most one row per range and group that meets it.
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    offsets = per_bucket.select(
+    offsets = totals.select(
         *keys,
-        "_bucket",
-        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
-        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
-        F.sum("_bp").over(whole).alias("P"),
-        F.sum("_bn").over(whole).alias("N"),
+        "_range",
+        F.coalesce(F.sum("_pos").over(before), F.lit(0)).alias("_pos_before"),
+        F.coalesce(F.sum("_neg").over(before), F.lit(0)).alias("_neg_before"),
+        F.sum("_pos").over(whole).alias("P"),
+        F.sum("_neg").over(whole).alias("N"),
     )
-    running = Window.partitionBy(*keys, "_bucket").orderBy(F.desc("score")).rowsBetween(
+    running = Window.partitionBy(*keys, "_range").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = bucketed.join(F.broadcast(offsets), [*keys, "_bucket"]).select(
+    return ranged.join(offsets, [*keys, "_range"]).select(
         *keys,
         "score",
-        F.col("pos").cast("bigint").alias("pos"),
-        F.col("neg").cast("bigint").alias("neg"),
-        (F.col("_op") + F.sum("pos").over(running)).cast("bigint").alias("pos_ge"),
-        (F.col("_on") + F.sum("neg").over(running)).cast("bigint").alias("neg_ge"),
-        F.col("P").cast("bigint").alias("P"),
-        F.col("N").cast("bigint").alias("N"),
+        "pos",
+        "neg",
+        (F.col("_pos_before") + F.sum("pos").over(running)).alias("pos_ge"),
+        (F.col("_neg_before") + F.sum("neg").over(running)).alias("neg_ge"),
+        "P",
+        "N",
+    )
+
+
+def auc_hard_from_totals(totals: DataFrame, by=(), threshold: float = 0.5) -> DataFrame:
+    """``auc_hard`` of the predictions score > ``threshold``."""
+    above = F.col("score") > threshold
+    counts = totals.groupBy(*by).agg(
+        *[
+            F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).alias(name)
+            for name, side, c in (("tp", above, "pos"), ("fn", ~above, "pos"), ("fp", above, "neg"), ("tn", ~above, "neg"))
+        ]
     )
-    return out if by else out.drop("_group")
+    return counts.select(*by, auc_hard_column().alias("auc_hard"))
 
 
 def roc_points(totals: DataFrame, by=()) -> DataFrame:
@@ -250,7 +251,7 @@ def auc_from_totals(totals: DataFrame, by=()) -> DataFrame:
     )
 
 
-def auc_score(scored: DataFrame, score="score", label="label", by=(), ranges: int = 256) -> DataFrame:
+def auc_score(scored: DataFrame, score="score", label="label", by=(), ranges: int | None = None) -> DataFrame:
     """Exact area under the ROC curve of continuous scores, ties half."""
     return auc_from_totals(score_totals(scored, score, label, by, ranges), by)
 

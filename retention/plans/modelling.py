@@ -9,7 +9,9 @@ DataFrames and metrics are computed with grouped aggregations.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer, StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,21 @@ def _bounded_result(result: DataFrame, *cached: DataFrame) -> DataFrame:
             df.unpersist()
 
 
+def fit_on(train: DataFrame, estimator, label: str = LABEL):
+    """Fit on training rows that are prepared once, however often the
+    estimator reads them."""
+    train = ml.with_label(train, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(train)
+    finally:
+        train.unpersist()
+
+
+def with_coding(estimator) -> Pipeline:
+    """Feature coding and ``estimator`` as one; both learn from training rows."""
+    return Pipeline(stages=[*fc.coding_stages(), estimator])
+
+
 def vectorized(spark: SparkSession, data_dir: str):
     """Prepared train and test rows with ``features`` and
     ``indexed_features``; the coding is fitted on training rows."""
@@ -62,20 +79,20 @@ def _flags_frame(df: DataFrame) -> DataFrame:
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-2 Gini tree (flags categorical) fitted on all prepared training
     rows; scores every prepared test row."""
-    model = ml.decision_tree().fit(_flags_frame(prepared_train(spark, data_dir)))
+    model = fit_on(_flags_frame(prepared_train(spark, data_dir)), ml.decision_tree(), "label")
     return ml.scored(model.transform(_flags_frame(prepared_test(spark, data_dir))))
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth-2 tree's nodes with feature names, thresholds and shares."""
-    model = ml.decision_tree().fit(_flags_frame(prepared_train(spark, data_dir)))
+    model = fit_on(_flags_frame(prepared_train(spark, data_dir)), ml.decision_tree(), "label")
     return ml.tree_nodes(spark, model, PREPARED_FEATURES)
 
 
 def shallow_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten depth-2 trees on balanced training rows; scores the test rows."""
     balanced = sampling.balance(prepared_train(spark, data_dir), LABEL, SEED)
-    model = ml.random_forest(trees=10, depth=2).fit(_flags_frame(balanced))
+    model = fit_on(_flags_frame(balanced), ml.random_forest(trees=10, depth=2), "label")
     return ml.scored(model.transform(_flags_frame(prepared_test(spark, data_dir))))
 
 
@@ -116,14 +133,14 @@ FROM s
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default forest (20 trees, depth 5) on indexed training vectors."""
-    train, test, _ = vectorized(spark, data_dir)
-    return ml.scored(ml.random_forest("indexed_features").fit(train).transform(test))
+    model = fit_on(prepared_train(spark, data_dir), with_coding(ml.random_forest("indexed_features")))
+    return ml.scored(model.transform(ml.with_label(prepared_test(spark, data_dir))))
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default boosting (20 rounds, depth 5, step 0.1) on indexed vectors."""
-    train, test, _ = vectorized(spark, data_dir)
-    return ml.scored(ml.boosted_trees("indexed_features").fit(train).transform(test))
+    model = fit_on(prepared_train(spark, data_dir), with_coding(ml.boosted_trees("indexed_features")))
+    return ml.scored(model.transform(ml.with_label(prepared_test(spark, data_dir))))
 
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +180,8 @@ def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity-decrease importance of each feature in the default forest."""
-    train, _, _ = vectorized(spark, data_dir)
-    model = ml.random_forest("indexed_features").fit(train)
-    return ml.importances(spark, model, PREPARED_FEATURES)
+    model = fit_on(prepared_train(spark, data_dir), with_coding(ml.random_forest("indexed_features")))
+    return ml.importances(spark, model.stages[-1], PREPARED_FEATURES)
 
 
 def tree_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,13 +251,18 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC points, exact AUC and hard-prediction AUC of the three models."""
-    train, test = balanced_vectorized(spark, data_dir)
-    s = _scored_by_model(three_models(), train, test).withColumnRenamed("probability", "score")
-    totals = metrics.score_totals(s, "score", "label", ["model"])
+    """ROC points, exact AUC and hard-prediction AUC of the three models.
+
+    Every row is scored once per model; points and areas come from the totals
+    per score."""
+    train, test = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in balanced_vectorized(spark, data_dir))
+    scores = _scored_by_model(three_models(), train, test)
+    totals = lake.pinned(metrics.score_totals(scores, "probability", "label", ["model"]))
+    for df in (train, test):
+        df.unpersist()
     points = metrics.roc_points(totals, ["model"]).select("model", "threshold", "fpr", "tpr")
     areas = metrics.auc_from_totals(totals, ["model"]).select("model", "auc_score")
-    hard = metrics.auc_hard(s, by=["model"])
+    hard = metrics.auc_hard_from_totals(totals, ["model"])
     # areas and hard hold one row per model: bounded broadcasts.
     return points.join(F.broadcast(areas), "model").join(F.broadcast(hard), "model")
 
@@ -386,22 +407,29 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bounded_result(result, train)
 
 
-ENRICHED_FEATURES = PREPARED_FEATURES + ["age_code", "household_code", "income_code", "dwelling_code"]
+CATEGORIES = ["income_band", "dwelling"]
+ENRICHED_FEATURES = PREPARED_FEATURES + ["age_code", "household_code", *[f"{c}_code" for c in CATEGORIES]]
 
 
-MISSING = "(missing)"
+def category_coding() -> Pipeline:
+    """Codes vendor categories alphabetically. Values first seen in test rows
+    share an extra code; a missing value is coded -1, apart from all real ones."""
+    known = [
+        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep", stringOrderType="alphabetAsc")
+        for c in CATEGORIES
+    ]
+    codes = ", ".join(f"if({c} is null, -1D, {c}_index) AS {c}_code" for c in CATEGORIES)
+    return Pipeline(stages=[*known, SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__")])
 
 
 def _enriched_frame(df: DataFrame, vendor: DataFrame) -> DataFrame:
     """Prepared rows with vendor attributes; a missing number is coded -1,
-    below every real value, and a missing category is one of its own."""
+    below every real value."""
     joined = df.join(vendor.drop("as_of"), KEY, "left")
     return joined.withColumns(
         {
             "age_code": F.coalesce(F.col("age").cast("double"), F.lit(-1.0)),
             "household_code": F.coalesce(F.col("household_size").cast("double"), F.lit(-1.0)),
-            "income_band": F.coalesce("income_band", F.lit(MISSING)),
-            "dwelling": F.coalesce("dwelling", F.lit(MISSING)),
         }
     )
 
@@ -409,32 +437,23 @@ def _enriched_frame(df: DataFrame, vendor: DataFrame) -> DataFrame:
 def enriched_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with and without vendor household features, scored on
     the same test rows."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer
-
     from retention.plans.feeds import vendor_choice
     from retention.sources.tables import read_table
 
     train = ml.with_label(prepared_train(spark, data_dir))
     test = ml.with_label(prepared_test(spark, data_dir))
     vendor = vendor_choice(read_table(spark, data_dir, "demographics"))
-    # Categories are indexed alphabetically; those first seen in test rows
-    # share an extra index.
-    categories = [
-        StringIndexer(inputCol=c, outputCol=o, handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c, o in (("income_band", "income_code"), ("dwelling", "dwelling_code"))
-    ]
     sets = {
         "base": (Pipeline(stages=[fc.assembler(), ml.boosted_trees()]), train, test),
         "enriched": (
-            Pipeline(stages=[*categories, fc.assembler(ENRICHED_FEATURES), ml.boosted_trees()]),
+            Pipeline(stages=[category_coding(), fc.assembler(ENRICHED_FEATURES), ml.boosted_trees()]),
             _enriched_frame(train, vendor),
             _enriched_frame(test, vendor),
         ),
     }
     parts = None
     for name, (pipeline, tr, te) in sets.items():
-        s = ml.scored(pipeline.fit(tr).transform(te)).select(F.lit(name).alias("feature_set"), "*")
+        s = ml.scored(fit_on(tr, pipeline, "label").transform(te)).select(F.lit(name).alias("feature_set"), "*")
         parts = s if parts is None else parts.unionByName(s)
     parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
     report = metrics.metrics_report(parts, by=["feature_set"])

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention.functions.columns import KEY, PREPARED_FEATURES, usable_condition
-from retention.operators import features as fc
 from retention.operators import metrics
 from retention.operators import models as ml
 from retention.operators import sampling
 from retention.operators.preparation import prepare_features
 from retention.operators.snapshots import latest_per_account, utc_week, valid_versions
+from retention.plans.modelling import fit_on, with_coding
 from retention.plans.sampling import SEED, prepared_test, prepared_train
 from retention.sources import lake
 from retention.sources.tables import read_table
@@ -36,7 +36,7 @@ COMMIT_MARKER = "_COMMITTED"
 
 def churn_pipeline() -> Pipeline:
     """Feature coding and boosted trees as one estimator."""
-    return Pipeline(stages=[*fc.coding_stages(), ml.boosted_trees("indexed_features")])
+    return with_coding(ml.boosted_trees("indexed_features"))
 
 
 def holdout_metrics(scored: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def latest_run(spark: SparkSession, output: str) -> str | None:
 def train_model(spark: SparkSession, data_dir: str, output: str) -> str:
     """Fit, save and evaluate the churn model; returns the run folder."""
     fit, holdout = sampling.split(ml.with_label(prepared_train(spark, data_dir)), 0.8, SEED)
-    model = churn_pipeline().fit(fit)
+    model = fit_on(fit, churn_pipeline(), "label")
     runs = committed_runs(spark, output)
     run = f"{output}/run={(runs[-1] + 1) if runs else 0}"
     model.write().overwrite().save(f"{run}/model")

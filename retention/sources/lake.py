@@ -42,6 +42,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 NAMESPACE_CONF = "spark.retention.namespace"
 
 

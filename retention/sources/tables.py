@@ -41,21 +41,23 @@ def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def read_csv_export(
-    spark: SparkSession, path: str, schema: StructType | None = None
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Read a CSV export with a header.
 
     With ``schema`` the types are declared; without it they are inferred,
-    which costs an extra pass and can make two files disagree.
+    which costs an extra pass and can make two files disagree. Quoted text may
+    hold line breaks, so each file is read by one task. Turn ``line_breaks`` off
+    for large files without any; several tasks then share a file.
     """
     # Values are kept as written: stray spaces in flags are data to check.
     reader = (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        # Quoted text may hold quotes, doubled, and line breaks.
+        # Quotes in quoted text are doubled.
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
     )
     if schema is not None:
         reader = reader.schema(schema)

@@ -6,7 +6,7 @@ import pytest
 
 from retention.functions.columns import expected_charge
 from retention.operators import profiling, sampling
-from retention.plans import exploration, feeds
+from retention.plans import exploration, feeds, modelling
 from retention.sources import lake
 from tests.conftest import data_dirs
 from tests.oracle import assert_same
@@ -17,6 +17,14 @@ def test_constant_features_have_no_correlation(spark):
     got = {(r.x_name, r.y_name): r.corr for r in profiling.correlations(rows, ["a", "b", "c"]).collect()}
     assert got.pop(("c", "c")) == 1.0
     assert set(got.values()) == {None}
+    assert {r.corr for r in profiling.correlations(rows.limit(0), ["a", "c"]).collect()} == {None}
+
+
+def test_missing_categories_differ_from_new_ones(spark):
+    schema = "income_band string, dwelling string"
+    coding = modelling.category_coding().fit(spark.createDataFrame([("<25k", "urban"), (">150k", "rural")], schema))
+    got = coding.transform(spark.createDataFrame([("<25k", "rural"), (None, None), ("25k-50k", "suburban")], schema))
+    assert [(r.income_band_code, r.dwelling_code) for r in got.collect()] == [(0.0, 0.0), (-1.0, -1.0), (2.0, 2.0)]
 
 
 def test_balancing_one_class_keeps_nothing(spark):

@@ -111,6 +111,11 @@ def test_auc_and_curves_match_brute_force(spark, pairs, ranges):
     assert (binned is None and want is None) or binned == pytest.approx(want, abs=1e-12)
 
 
+def test_hard_auc_from_totals_equals_that_of_predictions(scored):
+    named = scored.withColumns({"m": F.lit("x"), "prediction": (F.col("score") > 0.5).cast("double")})
+    assert rows(metrics.auc_hard_from_totals(metrics.score_totals(named, by=["m"]), ["m"])) == rows(metrics.auc_hard(named, by=["m"]))
+
+
 def test_lift_deciles_share_ranks(spark):
     df = spark.createDataFrame([(1.0, 0.9), (0.0, 0.9), (0.0, 0.1), (1.0, 0.5)], "label double, score double")
     got = {r["decile"]: r for r in rows(metrics.lift_table(metrics.score_totals(df)))}

@@ -28,6 +28,19 @@ def test_csv_round_trip_with_declared_and_inferred_schema(spark):
     assert snake_case_columns(typed).exceptAll(train).count() == 0
 
 
+def test_csv_without_line_breaks_is_read_by_several_tasks(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="retention-csv-"), "t")
+    spark.range(50_000).selectExpr("id", "'a, \"b\"' AS t").coalesce(1).write.option("header", True).option("escape", '"').csv(folder)
+    smallest = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        whole, split = (read_csv_export(spark, folder, line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.exceptAll(whole).count() == 0 and split.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", smallest)
+
+
 def test_numeric_columns_accept_every_numeric_type_but_the_key(spark):
     df = spark.createDataFrame([(1, 2, 3.0, 4.0, "x")], "account_id long, a int, b double, c float, s string")
     assert numeric_columns(df) == ["a", "b", "c"]
