@@ -19,28 +19,29 @@ from retention.sources.tables import read_table
 AS_OF_INSTANT = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 
 
-def account_master(spark: SparkSession, path: str) -> lake.ChangeTable:
-    return lake.ChangeTable(spark, path, cdc.MASTER_SCHEMA, [KEY])
-
-
-def merge_feed(changes: DataFrame, master: lake.ChangeTable) -> DataFrame:
-    """Merge a change feed into the master and return all of it.
+def merge_feed(changes: DataFrame, master: str) -> DataFrame:
+    """Merge a change feed into the master table at a path and return all of it.
 
     Only accounts with a newer change are written, as one batch. A merge that
     stops before that batch is committed has changed nothing, and a feed
     without news writes nothing.
     """
-    newer = cdc.newer_changes(master.read(), changes).persist()
+    spark = changes.sparkSession
+    newer = cdc.newer_changes(account_master(spark, master), changes).persist()
     if not newer.isEmpty():
-        last = master.last_batch()
-        master.write(0 if last is None else last + 1, newer)
+        last = lake.last_batch(spark, master)
+        lake.add_batch(newer, master, 0 if last is None else last + 1)
     newer.unpersist()
-    return master.read()
+    return account_master(spark, master)
+
+
+def account_master(spark: SparkSession, path: str) -> DataFrame:
+    return lake.newest_rows(spark, path, cdc.MASTER_SCHEMA, [KEY])
 
 
 def account_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed to the lake's account master, idempotently."""
-    master = account_master(spark, lake.workspace(spark, "account_master", data_dir))
+    master = f"{lake.workspace(spark, 'account_master', data_dir)}/batches"
     return cdc.live_accounts(merge_feed(read_table(spark, data_dir, "account_changes"), master))
 
 

@@ -4,7 +4,8 @@ Jobs write their outputs below ``spark.checkpoint.dir``, the shared folder the
 cluster names for durable intermediate data. A table that is replaced as a
 whole gets a new numbered version, and readers take the newest committed one,
 so a stopped rerun leaves the old table as it was. Tables that are merged into
-(the account master, current-state tables) keep the changes of each batch.
+(the account master, current-state tables) are partitioned by batch and hold the
+rows that each batch changed; readers take the newest row of each key.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +89,8 @@ def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``. Earlier versions stay, for
     readers that have begun and in case this write stops half-way."""
     current = current_version(df.sparkSession, path)
-    write_version(df, path, 0 if current is None else current + 1)
+    # A stopped write may have left this version without its commit marker.
+    df.write.mode("overwrite").parquet(f"{path}/v={0 if current is None else current + 1}")
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -114,96 +116,36 @@ def current_version(spark: SparkSession, table: str) -> int | None:
     return found[-1] if found else None
 
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
-    """Write ``df`` as version ``version``; rewriting a version replaces it."""
-    df.write.mode("overwrite").parquet(f"{table}/v={version}")
+BATCH, REMOVED = "batch_number", "is_removed"
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    fs.delete(jpath, True)
+def add_batch(rows: DataFrame, table: str, batch: int) -> None:
+    """Add one batch of changed rows to a merged table.
 
+    A batch that runs again replaces what it wrote before. Rows may say in a
+    column ``is_removed`` that their key has left the table.
+    """
+    numbered = rows.withColumn(BATCH, F.lit(batch).cast("long"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(table)
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Bytes of all files below ``path``."""
-    fs, jpath = _hadoop_fs(spark, path)
-    return fs.getContentSummary(jpath).getLength()
 
+def _changes(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    fields = [*schema.fields, StructField(REMOVED, BooleanType()), StructField(BATCH, LongType())]
+    if not is_folder(spark, table):
+        return spark.createDataFrame([], StructType(fields))
+    return spark.read.schema(StructType(fields)).parquet(table)
 
-class ChangeTable:
-    """A table with a key, kept as the changes of numbered batches.
 
-    A batch writes only its own changes, and reading takes the newest row of
-    each key. When the changes have grown as large as the last full table, the
-    next batch first folds those before it into a new one. All writing thus
-    stays in proportion to the changes. A batch that runs again after a stop
-    replaces its changes, and needs nothing that it could have removed itself.
-    Columns named ``is_removed`` and ``batch_number`` are its own.
-    """
+def last_batch(spark: SparkSession, table: str) -> int | None:
+    return _changes(spark, table, StructType()).agg(F.max(BATCH)).first()[0]
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: list[str]):
-        self.spark = spark
-        self.path = path
-        self.schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = keys
-        # Folders that this object wrote: those in use, and those that the
-        # last fold replaced, which a reader may still be at.
-        self._written: list[str] = []
-        self._replaced: list[str] = []
-
-    def _parts(self, last: int | None) -> tuple[int | None, list[int]]:
-        """The newest full table and the batches after it, none later than ``last``."""
-        full, changes = (
-            [v for v in versions(self.spark, f"{self.path}/{kind}") if last is None or v <= last]
-            for kind in ("full", "changes")
-        )
-        base = full[-1] if full else None
-        return base, [v for v in changes if base is None or v > base]
-
-    def last_batch(self) -> int | None:
-        return current_version(self.spark, f"{self.path}/changes")
-
-    def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Set ``rows``, one per key. Keys in ``removed`` without a row lose theirs."""
-        self._fold(batch - 1)
-        # The changes are written last: they make the batch count.
-        parts = [("changes", rows.select(*self.schema.names))]
-        if removed is not None:
-            parts.insert(0, ("removals", removed.select(*self.keys)))
-        for kind, part in parts:
-            write_version(part.withColumn("batch_number", F.lit(batch).cast("long")), f"{self.path}/{kind}", batch)
-            self._written.append(f"{self.path}/{kind}/v={batch}")
-
-    def read(self, last: int | None = None) -> DataFrame:
-        """The table after batch ``last``, by default the newest."""
-        base, batches = self._parts(last)
-        if base is None:
-            full = self.spark.createDataFrame([], self.schema)
-        else:
-            full = self.spark.read.schema(self.schema).parquet(f"{self.path}/full/v={base}")
-        if not batches:
-            return full
-        removals = [v for v in versions(self.spark, f"{self.path}/removals") if v in batches]
-        schema = StructType([*self.schema.fields, StructField("batch_number", LongType())])
-        rows = full.withColumns({"batch_number": F.lit(-1).cast("long"), "is_removed": F.lit(False)})
-        for kind, found in (("changes", batches), ("removals", removals)):
-            if found:
-                part = self.spark.read.schema(schema).parquet(*[f"{self.path}/{kind}/v={v}" for v in found])
-                rows = rows.unionByName(part.withColumn("is_removed", F.lit(kind == "removals")))
-        # Within a batch, a key's row counts more than its removal.
-        order = F.struct("batch_number", ~F.col("is_removed"))
-        values = [c for c in self.schema.names if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct("is_removed", *values), order).alias("row"))
-        return newest.where(~F.col("row.is_removed")).select(
-            *[F.col(c) if c in self.keys else F.col(f"row.{c}") for c in self.schema.names]
-        )
-
-    def _fold(self, last: int) -> None:
-        base, batches = self._parts(last)
-        changed = sum(size_of(self.spark, f"{self.path}/changes/v={v}") for v in batches)
-        if not batches or (base is not None and changed < size_of(self.spark, f"{self.path}/full/v={base}")):
-            return
-        write_version(self.read(last), f"{self.path}/full", last)
-        for folder in self._replaced:
-            remove_path(self.spark, folder)
-        self._replaced, self._written = self._written, [f"{self.path}/full/v={last}"]
+def newest_rows(spark: SparkSession, table: str, schema: StructType | str, keys: list[str]) -> DataFrame:
+    """A merged table as it stands: each key's row of its last batch, unless removed there."""
+    schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    values = [c for c in schema.names if c not in keys]
+    newest = F.max_by(F.struct(REMOVED, *values), BATCH).alias("row")
+    rows = _changes(spark, table, schema).groupBy(*keys).agg(newest)
+    return rows.where(~F.coalesce(F.col(f"row.{REMOVED}"), F.lit(False))).select(
+        *[F.col(c) if c in keys else F.col(f"row.{c}") for c in schema.names]
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from retention.functions.columns import KEY, MINUTES_COLUMNS, usable_condition
+from retention.functions.columns import KEY, MINUTES_COLUMNS, NUMERIC_FEATURES, usable_condition
 from retention.operators import models as ml
 from retention.operators.preparation import prepare_features
 from retention.operators.snapshots import SNAPSHOT_COLUMNS
@@ -28,7 +28,7 @@ from retention.sources.tables import stream_table
 FEED = "account_snapshots"
 # Part of every checkpoint path: a changed streaming plan starts new state
 # instead of resuming state written by an incompatible plan.
-STATE_VERSION = 2
+STATE_VERSION = 3
 # Files of the feed in one micro-batch, at most, so that a backlog comes in
 # batches of bounded size.
 FILES_PER_BATCH = 200
@@ -112,21 +112,18 @@ def best_snapshot_per_account(stream: DataFrame) -> DataFrame:
 LATEST_SCHEMA = StructType(SNAPSHOT_SCHEMA.fields + [StructField("versions", LongType())])
 
 
-def current_snapshots(spark: SparkSession, out: str) -> lake.ChangeTable:
-    return lake.ChangeTable(spark, f"{out}/current", LATEST_SCHEMA, [KEY])
-
-
 def start_latest(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    table = current_snapshots(spark, out)
     stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
-    return _start(stream, lambda batch, number: table.write(number, batch), f"{out}/checkpoint", "update", trigger)
+    return _start(
+        stream, lambda batch, number: lake.add_batch(batch, f"{out}/current", number), f"{out}/checkpoint", "update", trigger
+    )
 
 
 def latest_snapshot_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table of each account's latest snapshot."""
     out = _paths(spark, "latest_snapshot_per_account", data_dir)
     run_available(start_latest(spark, data_dir, out))
-    return current_snapshots(spark, out).read()
+    return lake.newest_rows(spark, f"{out}/current", LATEST_SCHEMA, [KEY])
 
 
 # --- live scoring --------------------------------------------------------------
@@ -138,25 +135,26 @@ def score_snapshots(model: PipelineModel, snapshots: DataFrame, keep: list[str])
     return model.transform(prepared).select(KEY, *keep, ml.churn_probability().alias("probability"))
 
 
-LIVE_SCORE_SCHEMA = "account_id bigint, snapshot_id bigint, snapshot_at timestamp, probability double, prediction double"
+def score_changes(model: PipelineModel, snapshots: DataFrame, keep: list[str]) -> DataFrame:
+    """All snapshots with their churn probability. Unusable ones have none and
+    are marked as removed, so a batch is computed only once for both."""
+    usable = usable_condition()
+    cleared = {c: F.when(usable, F.col(c)).otherwise(F.lit(0)) for c in NUMERIC_FEATURES}
+    prepared = prepare_features(snapshots.withColumns(cleared | {lake.REMOVED: ~usable}), KEY, [*keep, lake.REMOVED])
+    probability = F.when(~F.col(lake.REMOVED), ml.churn_probability()).alias("probability")
+    return model.transform(prepared).select(KEY, *keep, probability, lake.REMOVED)
 
 
-def live_scores(spark: SparkSession, out: str) -> lake.ChangeTable:
-    return lake.ChangeTable(spark, f"{out}/scores", LIVE_SCORE_SCHEMA, [KEY])
+LIVE_SCORE_SCHEMA = "account_id bigint, snapshot_id bigint, snapshot_at timestamp, probability double, prediction double"
 
 
 def start_live_scoring(
     spark: SparkSession, data_dir: str, out: str, model: PipelineModel, trigger: dict | None = None
 ) -> StreamingQuery:
-    table = live_scores(spark, out)
-
     def handle(batch: DataFrame, batch_id: int):
-        scored = score_snapshots(model, batch, ["snapshot_id", "snapshot_at"]).withColumn(
-            "prediction", F.when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
-        )
-        # Every account in the batch loses its old score; only usable
-        # current snapshots get a new one.
-        table.write(batch_id, scored, removed=batch)
+        # An account whose current snapshot is unusable loses its score.
+        scored = score_changes(model, batch, ["snapshot_id", "snapshot_at"])
+        lake.add_batch(scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double")), f"{out}/scores", batch_id)
 
     stream = best_snapshot_per_account(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
     return _start(stream, handle, f"{out}/checkpoint", "update", trigger)
@@ -171,7 +169,7 @@ def live_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     run, model = saved_run(spark, data_dir)
     out = f"{_paths(spark, 'live_churn_scoring', data_dir)}/model-{run}"
     run_available(start_live_scoring(spark, data_dir, out, model))
-    return live_scores(spark, out).read()
+    return lake.newest_rows(spark, f"{out}/scores", LIVE_SCORE_SCHEMA, [KEY])
 
 
 # --- threshold alerts ----------------------------------------------------------
@@ -191,20 +189,19 @@ def valid_versions(stream: DataFrame) -> DataFrame:
 CROSSING_SCHEMA = "account_id bigint, snapshot_at timestamp, snapshot_id bigint, probability double"
 
 
-def threshold_crossings(spark: SparkSession, out: str) -> lake.ChangeTable:
+def threshold_crossings(spark: SparkSession, out: str) -> DataFrame:
     """Valid snapshots that score at or above the threshold."""
-    return lake.ChangeTable(spark, f"{out}/crossings", CROSSING_SCHEMA, [KEY, "snapshot_at"])
+    return lake.newest_rows(spark, f"{out}/crossings", CROSSING_SCHEMA, [KEY, "snapshot_at"])
 
 
 def start_alerts(
     spark: SparkSession, data_dir: str, out: str, model: PipelineModel, threshold: float, trigger: dict | None = None
 ) -> StreamingQuery:
-    crossings = threshold_crossings(spark, out)
-
     def handle(batch: DataFrame, batch_id: int):
-        scored = score_snapshots(model, batch, ["snapshot_at", "snapshot_id"])
+        scored = score_changes(model, batch, ["snapshot_at", "snapshot_id"])
         # A restated snapshot that no longer reaches the threshold leaves the table.
-        crossings.write(batch_id, scored.where(F.col("probability") >= threshold), removed=batch)
+        below = F.coalesce(F.col("probability") < threshold, F.lit(True))
+        lake.add_batch(scored.withColumn(lake.REMOVED, below), f"{out}/crossings", batch_id)
 
     stream = valid_versions(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
     return _start(stream, handle, f"{out}/checkpoint", "update", trigger)
@@ -226,7 +223,7 @@ def risk_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float =
     run, model = saved_run(spark, data_dir)
     out = f"{_paths(spark, 'risk_threshold_alerts', data_dir)}/model-{run}"
     run_available(start_alerts(spark, data_dir, out, model, threshold))
-    lake.write_table(first_alerts(threshold_crossings(spark, out).read()), f"{out}/alerts")
+    lake.write_table(first_alerts(threshold_crossings(spark, out)), f"{out}/alerts")
     return lake.read_lake(spark, f"{out}/alerts")
 
 
@@ -235,20 +232,21 @@ def risk_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float =
 ACCOUNT_HOUR_SCHEMA = "window_start timestamp, collector string, account_id bigint, messages bigint"
 
 
-def account_hours(spark: SparkSession, out: str) -> lake.ChangeTable:
+def account_hours(spark: SparkSession, out: str) -> DataFrame:
     """Messages of each account per hour and collector."""
-    return lake.ChangeTable(spark, f"{out}/account_hours", ACCOUNT_HOUR_SCHEMA, ["window_start", "collector", KEY])
+    return lake.newest_rows(spark, f"{out}/account_hours", ACCOUNT_HOUR_SCHEMA, ["window_start", "collector", KEY])
 
 
 def start_windows(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    table = account_hours(spark, out)
     stream = (
         stream_table(spark, data_dir, FEED, FILES_PER_BATCH)
         .dropDuplicates(["snapshot_id"])
         .groupBy(F.window("snapshot_at", "1 hour").start.alias("window_start"), "collector", KEY)
         .agg(F.count(F.lit(1)).alias("messages"))
     )
-    return _start(stream, lambda batch, number: table.write(number, batch), f"{out}/checkpoint", "update", trigger)
+    return _start(
+        stream, lambda batch, number: lake.add_batch(batch, f"{out}/account_hours", number), f"{out}/checkpoint", "update", trigger
+    )
 
 
 def hourly_volume(hours: DataFrame) -> DataFrame:
@@ -264,7 +262,7 @@ def snapshot_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly message and account counts per collector."""
     out = _paths(spark, "snapshot_volume_windows", data_dir)
     run_available(start_windows(spark, data_dir, out))
-    return hourly_volume(account_hours(spark, out).read())
+    return hourly_volume(account_hours(spark, out))
 
 
 _COLUMNS_SQL = ", ".join(SNAPSHOT_COLUMNS)

@@ -40,31 +40,30 @@ def test_expected_charge_rounds_exact_half_cents_up(spark):
     assert spark.range(1).select(expected_charge(F.lit(2.5), 0.17)).first()[0] == 0.43
 
 
-def _change_table(spark):
-    return lake.ChangeTable(spark, f"{lake.workspace(spark, 'changes')}/{uuid.uuid4().hex}", "k int, v int", ["k"])
+def _newest(spark, table):
+    return {r.k: r.v for r in lake.newest_rows(spark, table, "k int, v int", ["k"]).collect()}
 
 
 def test_batch_can_run_again_after_a_stop(spark):
     """A stop after a batch's write and before Spark records it runs the batch again."""
-    table = _change_table(spark)
+    table = f"{lake.workspace(spark, 'batches')}/{uuid.uuid4().hex}"
+    assert _newest(spark, table) == {} and lake.last_batch(spark, table) is None
     for n in range(6):
-        table.write(n, spark.createDataFrame([(n, n), (None, n)], "k int, v int"))
-    again = lake.ChangeTable(spark, table.path, table.schema, table.keys)
-    again.write(5, spark.createDataFrame([(5, 50)], "k int, v int"))
-    assert {tuple(r) for r in again.read().collect()} == {(None, 4), (0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 50)}
+        lake.add_batch(spark.createDataFrame([(n, n), (None, n)], "k int, v int"), table, n)
+    lake.add_batch(spark.createDataFrame([(5, 50)], "k int, v int"), table, 5)
+    assert _newest(spark, table) == {None: 4, 0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 50}
+    assert lake.last_batch(spark, table) == 5
 
 
-def test_removed_keys_and_small_batches(spark):
-    table = _change_table(spark)
-    assert table.read().count() == 0
-    table.write(0, spark.range(20_000).selectExpr("int(id) AS k", "0 AS v"))
+def test_removed_keys_leave_until_they_return(spark):
+    table = f"{lake.workspace(spark, 'batches')}/{uuid.uuid4().hex}"
+    lake.add_batch(spark.range(100).selectExpr("int(id) AS k", "0 AS v"), table, 0)
     for n in range(1, 5):
-        changed = spark.createDataFrame([(n, n)], "k int, v int")
-        table.write(n, changed, removed=spark.createDataFrame([(n,), (n + 100,)], "k int"))
-    # The full table is written once, not with every batch.
-    assert lake.versions(spark, f"{table.path}/full") == [0]
-    got = {r.k: r.v for r in table.read().collect()}
-    assert len(got) == 19_996 and [got[n] for n in range(6)] == [0, 1, 2, 3, 4, 0]
+        changed = [(n, n, False), (n + 50, None, True), (n + 49, n, False)]
+        lake.add_batch(spark.createDataFrame(changed, "k int, v int, is_removed boolean"), table, n)
+    got = _newest(spark, table)
+    assert len(got) == 99 and 54 not in got
+    assert [got[n] for n in (0, 1, 4, 50, 51, 53)] == [0, 1, 4, 1, 2, 4]
 
 
 def test_stopped_rewrite_leaves_the_old_table(spark):

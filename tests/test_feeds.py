@@ -1,6 +1,5 @@
 import datetime as dt
 import math
-import os
 import uuid
 
 import pytest
@@ -30,7 +29,7 @@ def test_matches_duckdb(spark, job, sql, directory):
 
 
 def _master(spark):
-    return feeds.account_master(spark, f"{lake.workspace(spark, 'master')}/{uuid.uuid4().hex}")
+    return f"{lake.workspace(spark, 'master')}/{uuid.uuid4().hex}"
 
 
 def _table(df):
@@ -96,23 +95,21 @@ def test_psi_non_negative(spark):
 def test_rerun_of_the_same_feed_writes_no_new_version(spark):
     d = data_dirs()[0]
     first = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
-    table = lake.workspace(spark, "account_master", d)
-    before = lake.versions(spark, f"{table}/changes")
+    table = f"{lake.workspace(spark, 'account_master', d)}/batches"
+    before = lake.last_batch(spark, table)
     again = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
     assert again == first
-    assert lake.versions(spark, f"{table}/changes") == before
+    assert lake.last_batch(spark, table) == before == 0
 
 
-def test_uncommitted_master_version_is_ignored(spark):
+def test_files_of_a_stopped_merge_are_ignored(spark):
     d = data_dirs()[0]
     first = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
-    table = f"{lake.workspace(spark, 'account_master', d)}/changes"
-    current = lake.current_version(spark, table)
-    # A stopped merge leaves the next version without its commit marker.
-    partial = f"{table}/v={current + 1}"
-    spark.range(3).write.mode("overwrite").parquet(partial)
-    os.remove(os.path.join(partial.replace("file:", ""), "_SUCCESS"))
-    assert lake.current_version(spark, table) == current
+    table = f"{lake.workspace(spark, 'account_master', d)}/batches"
+    current = lake.last_batch(spark, table)
+    # A stopped merge leaves its files in Spark's staging folder.
+    spark.range(3).write.parquet(f"{table}/.spark-staging-{uuid.uuid4().hex}/batch_number={current + 1}")
+    assert lake.last_batch(spark, table) == current
     again = sorted(map(tuple, feeds.account_cdc_merge(spark, d).collect()))
     assert again == first
     assert_same(feeds.account_cdc_merge(spark, d), feeds.ACCOUNT_CDC_MERGE_SQL, d)

@@ -131,10 +131,10 @@ def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
     for f in files:
         shutil.move(f, staged)
     monkeypatch.setattr(ss, "FILES_PER_BATCH", 1)
-    write = lake.ChangeTable.write
+    write = lake.add_batch
 
-    def stops(table, batch, *args, **kwargs):
-        write(table, batch, *args, **kwargs)
+    def stops(rows, table, batch):
+        write(rows, table, batch)
         if batch == 3:
             raise RuntimeError("stopped after the write")
 
@@ -143,8 +143,8 @@ def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
         (ss.snapshot_volume_windows, ss.SNAPSHOT_VOLUME_WINDOWS_SQL),
     ]
     for job, sql in jobs:
-        monkeypatch.setattr(lake.ChangeTable, "write", stops)
+        monkeypatch.setattr(lake, "add_batch", stops)
         with pytest.raises(StreamingQueryException):
             job(spark, folder)
-        monkeypatch.setattr(lake.ChangeTable, "write", write)
+        monkeypatch.setattr(lake, "add_batch", write)
         assert_same(job(spark, folder), sql, src)
