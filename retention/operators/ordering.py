@@ -72,3 +72,21 @@ def next_within_key(df: DataFrame, key: str, order: str, value: str, name: str)
         F.when(F.col("_b_key") == F.col(key), F.col("_b_value"))
     )
     return joined.withColumn(name, nxt).drop("_pid", "_next_key", "_next_value", "_b_key", "_b_value")
+
+
+def running_max(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the rows of the same ``key``
+    up to this one by ``order``, like a running window partitioned by ``key``,
+    without gathering a key in one task. Keys are not NULL."""
+    tagged = lake.pinned(df.orderBy(key, *order)).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per non-empty partition: its last key, which may go on in the next one, and that key's greatest value.
+    ends = tagged.groupBy("_pid").agg(F.max(F.struct(F.col(key).alias("key"), F.col(value).alias("value"))).alias("_end"))
+    so_far = F.max("_end.value").over(Window.partitionBy("_end.key").orderBy("_pid"))
+    following = Window.orderBy("_pid")
+    carried = ends.withColumn("_so_far", so_far).select(
+        "_pid", F.lag("_end.key").over(following).alias("_key"), F.lag("_so_far").over(following).alias("_carried")
+    )
+    before = F.when(F.col("_key") == F.col(key), F.col("_carried"))
+    joined = tagged.withColumn("_here", F.max(value).over(inside)).join(F.broadcast(carried), "_pid")
+    return joined.withColumn(name, F.greatest("_here", before)).drop("_pid", "_here", "_key", "_carried")

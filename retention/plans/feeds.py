@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from retention.functions.columns import KEY, MINUTES_COLUMNS, NUMERIC_FEATURES, usable_condition
 from retention.operators import changes as cdc
 from retention.operators import snapshots as snap
-from retention.operators.ordering import next_within_key
+from retention.operators.ordering import next_within_key, running_max
 from retention.operators.profiling import equal_width_bin, long_form, ranges
 from retention.sources import lake
 from retention.sources.tables import read_table
@@ -74,6 +74,62 @@ FROM n WHERE op <> 'D'
 """
 
 
+MASTER_TEXTS = ["state", "international_plan", "voice_mail_plan"]
+
+
+def master_comparison(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each snapshot against the account master as it stood then: one row per
+    check, with both values and whether they differ.
+
+    Snapshots and changes are sorted together, so each snapshot meets the
+    newest change before it without joining all of an account's rows.
+    """
+    change = F.struct("lsn", "op", *cdc.IMAGE)
+    seen = snap.valid_versions(snapshots).select(
+        KEY, F.col("snapshot_at").alias("at"), F.lit(1).alias("kind"), F.struct("snapshot_id", "collector", *cdc.IMAGE).alias("seen")
+    )
+    known = changes.where(F.col(KEY).isNotNull()).select(KEY, F.col("committed_at").alias("at"), F.lit(0).alias("kind"), change.alias("change"))
+    events = seen.unionByName(known, allowMissingColumns=True)
+    met = running_max(events, KEY, ["at", "kind"], "change", "master").where("kind = 1 AND master IS NOT NULL")
+    deleted = F.col("master.op") == "D"
+    checks = [F.struct(F.lit("deleted").alias("check"), F.lit("live").alias("seen_value"), F.when(deleted, "deleted").otherwise("live").alias("master_value"), deleted.alias("differs"))]
+    for c in [*MASTER_TEXTS, "area_code"]:
+        seen_value, master_value = (F.col(f"{side}.{c}").cast("string") for side in ("seen", "master"))
+        plain = [F.lower(F.trim(v)) for v in (seen_value, master_value)]
+        checks.append(F.when(~deleted, F.struct(F.lit(c).alias("check"), seen_value.alias("seen_value"), master_value.alias("master_value"), (~plain[0].eqNullSafe(plain[1])).alias("differs"))))
+    return met.select(KEY, "seen.snapshot_id", F.col("at").alias("snapshot_at"), "seen.collector", F.explode(F.array_compact(F.array(*checks))).alias("c")).select(
+        KEY, "snapshot_id", "snapshot_at", "collector", "c.*"
+    )
+
+
+def account_master_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often live snapshots disagree with the account master, per collector
+    and check. The differing snapshots are written to a table."""
+    compared = lake.pinned(master_comparison(read_table(spark, data_dir, "account_snapshots"), read_table(spark, data_dir, "account_changes")))
+    out = lake.workspace(spark, "account_master_reconciliation", data_dir)
+    lake.write_table(compared.where("differs").drop("differs"), f"{out}/differing")
+    return compared.groupBy("collector", "check").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if("differs").alias("differing"), F.avg(F.col("differs").cast("double")).alias("differing_share")
+    )
+
+
+ACCOUNT_MASTER_RECONCILIATION_SQL = f"""
+WITH s AS (
+  SELECT * FROM account_snapshots WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id, snapshot_at ORDER BY received_at DESC, snapshot_id DESC) = 1),
+m AS (
+  SELECT s.collector, c.op = 'D' AS deleted, {", ".join(f"lower(trim(s.{x}::VARCHAR, ' ')) IS DISTINCT FROM lower(trim(c.{x}::VARCHAR, ' ')) AS {x}" for x in [*MASTER_TEXTS, "area_code"])}
+  FROM s JOIN account_changes c ON s.account_id = c.account_id AND c.committed_at <= s.snapshot_at
+  QUALIFY row_number() OVER (PARTITION BY s.account_id, s.snapshot_at ORDER BY c.lsn DESC) = 1),
+l AS (
+  SELECT collector, 'deleted' AS "check", deleted AS differs FROM m
+  {" ".join(f"UNION ALL SELECT collector, '{x}', {x} FROM m WHERE NOT deleted" for x in [*MASTER_TEXTS, "area_code"])})
+SELECT collector, "check", count(*)::BIGINT AS compared, count(*) FILTER (WHERE differs)::BIGINT AS differing,
+       count(*) FILTER (WHERE differs) / count(*) AS differing_share
+FROM l GROUP BY ALL
+"""
+
+
 def account_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
     """The account master as it stood at ``instant``."""
     return cdc.as_of(read_table(spark, data_dir, "account_changes"), instant)

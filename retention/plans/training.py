@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,15 +83,20 @@ def latest_run(spark: SparkSession, output: str) -> str | None:
 def train_model(spark: SparkSession, data_dir: str, output: str) -> str:
     """Fit, save and evaluate the churn model; returns the run folder."""
     fit, holdout = sampling.split(ml.with_label(prepared_train(spark, data_dir)), 0.8, SEED)
-    model = fit_on(fit, churn_pipeline(), "label")
+
+    def evaluate(model: PipelineModel) -> DataFrame:
+        # Each holdout row is scored once for all metrics.
+        return holdout_metrics(lake.pinned(ml.scored(model.transform(holdout))))
+
+    return save_run(spark, fit_on(fit, churn_pipeline(), "label"), output, evaluate)
+
+
+def save_run(spark: SparkSession, model: PipelineModel, output: str, evaluate: Callable[[PipelineModel], DataFrame]) -> str:
+    """Save a model and its evaluation as the next run; returns the run folder."""
     runs = committed_runs(spark, output)
     run = f"{output}/run={(runs[-1] + 1) if runs else 0}"
     model.write().overwrite().save(f"{run}/model")
-    reloaded = PipelineModel.load(f"{run}/model")
-    # Each holdout row is scored once for all metrics.
-    scores = ml.scored(reloaded.transform(holdout)).persist()
-    holdout_metrics(scores).write.mode("overwrite").parquet(f"{run}/metrics")
-    scores.unpersist()
+    evaluate(PipelineModel.load(f"{run}/model")).write.mode("overwrite").parquet(f"{run}/metrics")
     _mark_committed(spark, run)
     return run
 

@@ -19,6 +19,7 @@ CASES = [
     (feeds.demographic_enrichment, feeds.DEMOGRAPHIC_ENRICHMENT_SQL),
     (feeds.late_snapshot_report, feeds.LATE_SNAPSHOT_REPORT_SQL),
     (feeds.feature_drift, feeds.FEATURE_DRIFT_SQL),
+    (feeds.account_master_reconciliation, feeds.ACCOUNT_MASTER_RECONCILIATION_SQL),
 ]
 
 
@@ -87,6 +88,14 @@ def test_approx_distinct_within_error(spark):
         assert abs(got[day] - n) <= 0.05 * n + 1
 
 
+def test_differing_snapshots_are_written(spark):
+    d = data_dirs()[-1]
+    report = rows(feeds.account_master_reconciliation(spark, d))
+    written = lake.read_lake(spark, f"{lake.workspace(spark, 'account_master_reconciliation', d)}/differing")
+    assert written.count() == sum(r["differing"] for r in report) > 0
+    assert written.where("lower(trim(seen_value)) <=> lower(trim(master_value))").count() == 0
+
+
 def test_psi_non_negative(spark):
     for r in rows(feeds.feature_drift(spark, data_dirs()[0])):
         assert r["psi"] >= 0 and not math.isnan(r["psi"])
