@@ -13,24 +13,38 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import unicodedata
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from retention.llm import texts
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Pieces that a task remembers, at most; then it starts anew.
 REMEMBERED = 100_000
-#: Characters with the Unicode property White_Space.
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER, NUMBER, OTHER, SPACE, BREAK = range(5)
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """LETTER, NUMBER, SPACE or OTHER for each code point, as the tokenizers library classes it. Python's own Unicode tables may be of another version."""
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    every = "".join(map(chr, points))
+    found = np.full(len(points), OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        matches = np.ones(len(points), bool)
+        for _, (begin, end) in pre_tokenizers.Split(Regex(pattern), "removed").pre_tokenize_str(every):
+            matches[begin:end] = False
+        found[matches] = kind
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    kinds[points] = found
+    return kinds
+
+
 def character_bytes() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for: printable ones themselves, the rest in order from U+0100."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -57,9 +71,7 @@ class BytePairs:
         for token, number in vocab.items():
             self.token_bytes[number] = token.encode() if token in special else bytes(table[c] for c in token)
         self.token_sizes = np.array([len(x) for x in self.token_bytes])
-        names = {"L": LETTER, "N": NUMBER}
-        self._kinds = np.fromiter((names.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
-        self._kinds[[ord(c) for c in WHITE_SPACE]] = SPACE
+        self._kinds = character_kinds()
         self._forget()
 
     def _forget(self) -> None:

@@ -20,8 +20,8 @@ TRAINING_TEXTS = 20_000
 BUCKET_BITS = 18
 #: Cost of a switch of language, in units of log probability.
 SWITCH = 12.0
-#: Words decoded together; longer texts are decoded in stretches.
-STRETCH = 4096
+#: Scores of words in all languages that are held at once, about. A text is decoded whole, however long it is.
+SCORES = 8_000_000
 #: First code points of scripts and of what lies between them.
 SCRIPTS = {"latin": 0x41, "greek": 0x370, "cyrillic": 0x400, "armenian": 0x530, "hebrew": 0x590, "arabic": 0x600, "indic": 0x900, "thai": 0xE00, "tibetan": 0xF00, "georgian": 0x10A0, "hangul": 0x1100, "other": 0x1200, "latin extended": 0x1E00, "greek extended": 0x1F00, "symbols": 0x2000, "kana": 0x3040, "han": 0x3400, "syllables": 0xA000, "hangul syllables": 0xAC00, "compatible": 0xD7B0}
 #: A language is written in a script that has this share of its letters.
@@ -90,8 +90,8 @@ def best_sequence(scores: np.ndarray, before: np.ndarray, switch: float = SWITCH
     begins, length = before[:-1][order], length[order]
     most = int(length[0]) if len(length) else 0
     alive = np.searchsorted(-length, -np.arange(most), "left")  # sequences longer than t
-    own = np.arange(scores.shape[1], dtype=np.int8)
-    came = np.zeros(scores.shape, np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
+    came = np.zeros(scores.shape, np.int16)
     state = scores[begins[: alive[0]]] if most else scores[:0]
     final = [None] * most
     for t in range(1, most + 1):
@@ -104,7 +104,7 @@ def best_sequence(scores: np.ndarray, before: np.ndarray, switch: float = SWITCH
             at = begins[:live] + t
             came[at] = np.where(state >= change, own, best[:, None])
             state = np.maximum(state, change) + scores[at]
-    labels, now = np.zeros(len(scores), np.int8), np.zeros(0, np.int64)
+    labels, now = np.zeros(len(scores), np.int16), np.zeros(0, np.int64)
     for t in range(most - 1, -1, -1):
         now = np.concatenate([now, final[t]])
         at = begins[: len(now)] + t
@@ -114,7 +114,7 @@ def best_sequence(scores: np.ndarray, before: np.ndarray, switch: float = SWITCH
 
 
 def identify(docs: DataFrame, model: dict, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add lang_pred, the language of most letters, score, its share of them, and spans (begin, end, lang) of one language each.
+    """Add lang_pred, the language of most letters, score, its share of them, and spans (begin, end, lang and number of words) of one language each.
 
     Texts that are null or have no letter get `und`, score 0 and no spans, and so do all texts without a trained language.
     """
@@ -136,8 +136,7 @@ def identify(docs: DataFrame, model: dict, text: str = "text", keep: list[str] |
                     found.append((scores + scripts[script], first + shift, last + shift, owner[piece]))
             scores, first, last, owner = (np.concatenate(x) for x in zip(*found, strict=True))
             before = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(values)))])
-            cuts = np.unique(np.concatenate([before, *(np.arange(a, b, STRETCH) for a, b in zip(before[:-1], before[1:], strict=True) if b - a > STRETCH)]))
-            labels = best_sequence(scores, cuts) if len(scores) else np.zeros(0, np.int8)
+            labels = best_sequence(scores, before).astype(np.int64)
             share = np.bincount(owner * (kinds + 1) + labels, last - first, len(values) * (kinds + 1)).reshape(-1, kinds + 1)
             total = share.sum(axis=1)
             best = np.where(total > 0, share.argmax(axis=1), kinds)
@@ -145,13 +144,32 @@ def identify(docs: DataFrame, model: dict, text: str = "text", keep: list[str] |
             new[1:-1] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
             edges = np.flatnonzero(new)
             a, b = edges[:-1], edges[1:] - 1
-            spans = pa.StructArray.from_arrays([pa.array(first[a].astype(np.int32)), pa.array(last[b].astype(np.int32)), pa.array(names[labels[a]], pa.string())], ["begin", "end", "lang"])
+            spans = pa.StructArray.from_arrays([pa.array(first[a].astype(np.int32)), pa.array(last[b].astype(np.int32)), pa.array(names[labels[a]], pa.string()), pa.array((edges[1:] - a).astype(np.int32))], ["begin", "end", "lang", "words"])
             lists = pa.ListArray.from_arrays(np.searchsorted(owner[a], np.arange(len(values) + 1)).astype(np.int32), spans)
-            return names[best], share.max(axis=1) / np.maximum(total, 1), lists
+            return pa.array(names[best], pa.string()), pa.array(share.max(axis=1) / np.maximum(total, 1)), lists
 
-        return label
+        def label_all(values):
+            """In parts with about SCORES scores, taking a word for every four characters."""
+            part = np.cumsum([len(v or "") for v in values]) * kinds // (4 * SCORES)
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(values)]
+            return tuple(pa.concat_arrays(x) for x in zip(*(label(values[a:b]) for a, b in zip(edges, edges[1:])), strict=True))
 
-    return texts.map_texts(docs, text, "lang_pred string, score double, spans array<struct<begin:int,end:int,lang:string>>", start, keep)
+        return label_all
+
+    return texts.map_texts(docs, text, "lang_pred string, score double, spans array<struct<begin:int,end:int,lang:string,words:int>>", start, keep)
+
+
+def mixed(words: int = 20):
+    """Whether a text has passages of at least so many words in two or more known languages."""
+    return F.size(F.array_distinct(F.expr(f"filter(spans, s -> s.words >= {words}).lang"))) > 1
+
+
+def language_mix_report(spark, data_dir: str) -> DataFrame:
+    """Share of mixed-language documents in each source, with languages learned from all documents that name theirs."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = train(texts.sample_of(docs.where("lang is not null").select("doc_id", "text", "lang"), "doc_id", TRAINING_TEXTS))
+    found = identify(docs, model, keep=["source"]).select("source", mixed().alias("mixed"))
+    return found.groupBy("source").agg(F.count("*").alias("documents"), F.count_if("mixed").alias("mixed_documents"), F.avg(F.col("mixed").cast("double")).alias("mixed_share"))
 
 
 def held_out():

@@ -31,11 +31,23 @@ def gram_buckets(points: np.ndarray):
 
 
 def present(values: list[str | None], wanted: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of text and bucket, each once, for the n-grams in `wanted` buckets that a text holds."""
-    found = [np.zeros(0, np.int64)]
-    for joined, owner, at, _ in texts.blocks(values):
+    """Pairs of text and bucket, each once, for the n-grams in `wanted` buckets that a text holds.
+
+    A text ends with a line break, which n-grams may hold, too.
+    """
+    found, reach = [np.zeros(0, np.int64)], max(ORDERS) - 1
+
+    def pieces():
+        for joined, owner, at, begins in texts.blocks(values):
+            sizes = np.diff(np.append(at, len(joined)))
+            yield joined, owner, at, np.append(at[1:], len(joined)) - (begins + sizes <= [len(values[i]) for i in owner.tolist()])
+            if (cut := np.flatnonzero(begins)).size:  # long texts come in pieces: what lies across two of them
+                across = [values[i][max(0, b - reach) : b + reach] for i, b in zip(owner[cut].tolist(), begins[cut].tolist(), strict=True)]
+                ends = np.cumsum([len(x) + 1 for x in across])
+                yield "\n".join(across) + "\n", owner[cut], np.append(0, ends[:-1]), ends - 1
+
+    for joined, owner, at, ends in pieces():
         points = texts.lowered(texts.code_points(joined), lower)
-        ends = np.append(at[1:], len(points))
         for n, buckets in gram_buckets(points):
             hits = np.flatnonzero(wanted[buckets])
             piece = np.searchsorted(at, hits, "right") - 1

@@ -1,13 +1,16 @@
 """Text operators against plain Python on small rows, odd ones included."""
 
+import base64
 import hashlib
 import itertools
+import os
 import random
 import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 
 from retention.llm import bpe, chat, contamination, language, neighbours, secrets, sections, shards, shingle_join, texts, toxicity
 from retention.llm.links import components
@@ -46,13 +49,37 @@ def test_boundary_token_goes_to_the_section_with_most_of_it():
     assert sections.tokens_by_section(np.array([0]), np.array([4]), np.array([0, 2, 4])).tolist() == [1, 0]
 
 
+def test_every_character_is_split_as_the_library_does():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    kinds = bpe.character_kinds()[texts.code_points(every)]
+    for kind, pattern in ((bpe.LETTER, r"\p{L}"), (bpe.NUMBER, r"\p{N}"), (bpe.SPACE, r"\s")):
+        parts = tiktoken.Encoding("split", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={}).encode_ordinary(every)
+        assert "".join(c for c, k in zip(every, kinds == kind) if k) == bytes(parts).decode()
+
+
+def test_digests_equal_those_of_tiktoken(spark):
+    values = ODD + ["".join(map(chr, random.Random(n).choices([*range(0x20, 0xD800), *range(0xE000, 0x11000)], k=300))) for n in range(40)] + ["x  \n y's 12٣ ʼn\U00016d40"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    coder = tiktoken.Encoding("own", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+    sha = lambda x: hashlib.sha256(x).hexdigest()
+    for r in bpe.token_digests(documents(spark, values)).collect():
+        ids = coder.encode_ordinary(values[r.doc_id] or "")
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), sha(" ".join(map(str, ids)).encode()), sha((values[r.doc_id] or "").encode()))
+
+
 def test_long_texts_are_cut_without_effect(spark, monkeypatch):
     values = sentences(1, 5, 400) + ODD
     coder = bpe.BytePairs(bpe.read_vocabulary())
     whole, words = coder.encode(values), texts.words(values, shingle_join.WORDS)
+    grams = lambda: toxicity.present(values, np.ones(2**toxicity.BUCKET_BITS, bool), texts.lower_table())
+    held = grams()
     monkeypatch.setattr(texts, "BLOCK", 60)
     assert all((a == b).all() for a, b in zip(whole, coder.encode(values)))
     assert all((a == b).all() for a, b in zip(words, texts.words(values, shingle_join.WORDS)))
+    assert all(np.array_equal(a, b) for a, b in zip(held, grams()))
 
 
 def test_passages_match_brute_force(spark):
@@ -270,3 +297,42 @@ def test_classifiers_on_held_out_rows(spark):
     found = language.identify(documents(spark, [speak("xx", 99), speak("yy", 98), speak("xx", 97) + ". " + speak("yy", 96), "123", None]), model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found[:2]] == ["xx", "yy"] and [s.lang for s in found[2].spans] == ["xx", "yy"]
     assert [(r.lang_pred, r.score) for r in found[3:]] == [("und", 0.0)] * 2
+
+
+def test_best_sequence_equals_trying_all():
+    rng = np.random.default_rng(2)
+    lengths = [5, 0, 1, 6, 3]
+    scores, before = rng.normal(size=(15, 3)).astype(np.float32) * 3, np.concatenate([[0], np.cumsum(lengths)])
+    labels = language.best_sequence(scores, before, switch=2.0)
+    value = lambda own, path: sum(own[i, x] for i, x in enumerate(path)) - 2.0 * sum(x != y for x, y in zip(path, path[1:]))
+    for a, b in zip(before[:-1], before[1:]):
+        best = max(value(scores[a:b], path) for path in itertools.product(range(3), repeat=b - a))
+        assert np.isclose(value(scores[a:b], labels[a:b].tolist()), best)
+
+
+def test_many_languages_and_long_texts(spark, monkeypatch):
+    speak = lambda lang, n, k=30: " ".join(random.Random(n).choices(["".join(random.Random(100 * lang + w).choices("abcdefghijklmnopqrstuvwxyz", k=7)) for w in range(12)], k=k))
+    model = language.train(spark.createDataFrame([(speak(x, n), f"l{x:03d}") for x in range(150) for n in range(3)], "text string, lang string"))
+    values = [speak(x, 50) for x in range(150)] + [speak(3, 1, 20_000) + " " + speak(140, 2, 60)]
+    run = lambda: language.identify(documents(spark, values), model).orderBy("doc_id").collect()
+    found = run()
+    assert [r.lang_pred for r in found[:150]] == [f"l{x:03d}" for x in range(150)]
+    assert [(s.lang, s.words) for s in found[150].spans] == [("l003", 20_000), ("l140", 60)]
+    monkeypatch.setattr(language, "SCORES", 1000)
+    assert run() == found
+
+
+def test_language_mix_report(spark, tmp_path):
+    words = {"xx": "lorem ipsum dolor amet consectetur", "yy": "zwölf große boxkämpfer jagen viktor"}
+    speak = lambda lang, n, k=60: " ".join(random.Random(n).choices(words[lang].split(), k=k))
+    rows = [(n, speak(x, n), x, "a") for n, x in enumerate(["xx", "yy"] * 20)] + [(n, speak("xx", n, 300) + " " + speak("yy", n), "xx", "b") for n in range(50, 53)]
+    rows += [(60, None, "xx", "b"), (61, "", None, None), (62, speak("yy", 3) + ", " + speak("xx", 4), None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.source: tuple(r)[1:] for r in language.language_mix_report(spark, str(tmp_path)).collect()}
+    assert got == {"a": (40, 0, 0.0), "b": (4, 3, 0.75), None: (2, 1, 0.5)}
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    share = lambda limit, count: (texts.sample_bound(limit, count) + 2**63 + 1) / 2**64
+    assert np.isclose(share(20_000, 50_000_000_000), 4e-7) and share(20, 10) == share(0, 0) == 1
+    assert 150 < texts.sample_of(spark.range(10_000), "id", 200).count() < 250
