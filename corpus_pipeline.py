@@ -29,7 +29,7 @@ def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, by a model trained on the labelled ones. Null texts stay."""
     model = toxicity.train(toxicity.training_rows(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
-    return _together(toxicity.score_texts(_apart(docs), model).where("score < 0.5"), docs.columns)
+    return _together(toxicity.score_texts(_apart(docs), model).where("score < 0.5 or text is null"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
