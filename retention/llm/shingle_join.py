@@ -195,11 +195,16 @@ def _connecting(meetings: DataFrame, nodes: DataFrame, known: DataFrame, whole:
     """Links a, b between sets that meet at a third one: enough to connect all that are linked there and aren't connected yet."""
     labelled = nodes.join(known, "id", "left").select("node", "id", "n_shingles", "signature", F.coalesce("component", "id").alias("component"))
     members = meetings.join(labelled.select("node", "component", "n_shingles"), "node")
-    open_heads = members.groupBy("head").agg(F.sum("n_shingles").alias("shingles"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("head", F.ceil(F.col("shingles") / TREE).cast("int").alias("parts"))
+    # Sets that are connected already needn't meet, so those of the largest component only meet the others.
+    by_part = members.groupBy("head", "component").agg(F.sum("n_shingles").alias("shingles"))
+    open_heads = by_part.groupBy("head").agg(F.sum("shingles").alias("all"), F.max("shingles").alias("most"), F.max_by("component", F.struct("shingles", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+    parts = lambda size: F.ceil(F.expr(size) / TREE).cast("int")
+    open_heads = open_heads.select("head", F.when(F.col("all") > TREE, F.col("main")).alias("main"), parts("if(all > {0}, all - most, all)".format(TREE)).alias("parts"), F.when(F.col("all") > TREE, parts("most")).otherwise(0).alias("main_parts"))
     dealt = (
-        meetings.join(open_heads, "head")
-        .withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        members.join(open_heads, "head")
+        .withColumn("in_main", F.expr("component <=> main"))
+        .withColumn("part", F.expr("cast(if(in_main, parts + pmod(xxhash64(node), main_parts), pmod(xxhash64(node), parts)) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, if(in_main, parts, parts + main_parts) - 1)")))
         .select("head", "node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), F.expr("part > other").alias("right"))
     )
     # Sets meet others of their own width; those that may link to a set of half the width meet these too, folded.
