@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,8 @@ def shingle_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     # Keys may be null or repeated, so rows are known by a hash of key and text.
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text).cast("string")).alias("id"), F.col(text).cast("string").alias("text"))
-    sets = texts.pinned(_sets(rows, _frequent(rows, size), size, percent))
+    ranks = _ranks(rows, size)
+    sets = texts.pinned(_sets(rows, size))
     nodes = texts.pinned(sets.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "n_shingles", "signature")).alias("x"), F.min("key").alias("key")).select("node", "x.*", "key"))
     repeated = texts.pinned(sets.where("node is not null").groupBy("key").agg(F.count("*").alias("times"), F.min("node").alias("low"), F.max("node").alias("high")).where("times > 1"))
     repeats = not repeated.isEmpty()
@@ -59,7 +61,8 @@ def shingle_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         found = texts.with_ids(rows.where("text is not null").select("id", "text"), ids, "id")
         return found.dropDuplicates(["id"]) if repeats else found
 
-    shared = sets.select("node", F.explode("first").alias("shingle")).withColumn("head", F.expr("min(node) over (partition by shingle)"))
+    # First shingles take more room than all else, so they are made anew instead of being kept with the sets.
+    shared = _first_shingles(rows, ranks, size, percent).select("node", F.explode("first").alias("shingle")).withColumn("head", F.expr("min(node) over (partition by shingle)"))
     meetings = texts.pinned(shared.where("head <> node").select("head", "node").distinct())
 
     heads = nodes.select(F.col("node").alias("head"), F.col("id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("signature").alias("signature_a"))
@@ -92,8 +95,8 @@ def _shingles(values: list[str | None], size: int, rank=None) -> tuple[np.ndarra
     return shingles, owner, np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(values)))])
 
 
-def _frequent(rows: DataFrame, size: int) -> np.ndarray:
-    """The shingles found in most documents, rarest first: those that repeat within blocks of texts, counted over all blocks."""
+def _ranks(rows: DataFrame, size: int) -> Broadcast:
+    """The shingles found in most documents, by hash, with their ranks from the rarest on: those that repeat within blocks of texts, counted over all blocks."""
 
     def start():
         def count(values=None):
@@ -106,19 +109,36 @@ def _frequent(rows: DataFrame, size: int) -> np.ndarray:
 
     counts = texts.gather_texts(rows.select("text"), "shingle long, times long", start).groupBy("shingle").agg(F.sum("times").alias("times"))
     top = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT).toArrow()
-    return np.asarray(top["shingle"].combine_chunks()).view(np.uint64)[::-1]
+    frequent = np.asarray(top["shingle"].combine_chunks()).view(np.uint64)[::-1]
+    by_hash = np.argsort(frequent)
+    return rows.sparkSession.sparkContext.broadcast((frequent[by_hash], by_hash + 1))
 
 
-def _sets(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """For each document the hash of its set, the set's size and signature, and the first shingles, of which a similar set shares one.
+def _set_hashes(shingles: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """A hash of each set, whatever the order of its shingles."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(texts.mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
+    return texts.mixed(sums[ahead[1:]] - sums[ahead[:-1]] + np.diff(ahead).astype(np.uint64)).view(np.int64)
 
-    Frequent shingles come last. Equal sets in one task carry their first shingles once.
-    """
-    by_hash = np.argsort(frequent)
-    known = rows.sparkSession.sparkContext.broadcast((frequent[by_hash], by_hash + 1))
+
+def _sets(rows: DataFrame, size: int) -> DataFrame:
+    """For each document the hash of its set, the set's size and signature."""
+
+    def start():
+        def describe(values):
+            shingles, owner, ahead = _shingles(values, size)
+            count = np.diff(ahead)
+            return pa.array(_set_hashes(shingles, ahead), mask=count == 0), count, _signatures(shingles, owner, count)
+
+        return describe
+
+    return texts.map_texts(rows, "text", "node long, n_shingles long, signature array<long>", start, keep=["key", "id"])
+
+
+def _first_shingles(rows: DataFrame, ranks: Broadcast, size: int, percent: int) -> DataFrame:
+    """The first shingles of each set, of which a similar set shares one. Frequent ones come last. Equal sets in one task have theirs once."""
 
     def start():
-        hashes, places = known.value
+        hashes, places = ranks.value
         seen: set[int] = set()
 
         def rank(shingles):
@@ -127,22 +147,19 @@ def _sets(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Dat
             at = np.minimum(np.searchsorted(hashes, shingles), len(hashes) - 1)
             return np.where(hashes[at] == shingles, places[at], 0)
 
-        def describe(values):
-            shingles, owner, ahead = _shingles(values, size, rank)
-            count = np.diff(ahead)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(texts.mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
-            node = texts.mixed(sums[ahead[1:]] - sums[ahead[:-1]] + count.astype(np.uint64)).view(np.int64)
+        def choose(values):
+            shingles, _, ahead = _shingles(values, size, rank)
+            count, node = np.diff(ahead), _set_hashes(shingles, ahead)
             head = count - (percent * count + 99) // 100 + 1
             for i, x in enumerate(node.tolist()):
                 if not count[i] or x in seen:
                     head[i] = 0
                 seen.add(x)
-            first = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(head)]).astype(np.int32), shingles[texts.ragged(ahead[:-1], head)].view(np.int64))
-            return pa.array(node, mask=count == 0), count, _signatures(shingles, owner, count), first
+            return node, pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(head)]).astype(np.int32), shingles[texts.ragged(ahead[:-1], head)].view(np.int64))
 
-        return describe
+        return choose
 
-    return texts.map_texts(rows, "text", "node long, n_shingles long, signature array<long>, first array<long>", start, keep=["key", "id"])
+    return texts.map_texts(rows, "text", "node long, first array<long>", start, keep=[])
 
 
 def _signatures(shingles: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> pa.ListArray:
