@@ -82,12 +82,19 @@ def shingle_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return sets.select("key", "n_shingles", "node").join(classes, "node", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _ordered(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Places of the values by owner and value; several times faster here than numpy.lexsort, as small integers are sorted by digits."""
+    order = np.argsort(values)
+    small = owner.astype(np.uint16) if not len(owner) or owner.max() < 2**16 else owner
+    return order[np.argsort(small[order], kind="stable")]
+
+
 def _shingles(values: list[str | None], size: int, rank=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, by text, rank and hash; their texts; the shingles before each text."""
+    """Distinct shingles of each text, by text and rank or hash; their texts; the shingles before each text."""
     hashes, _, _, before = texts.words(values, WORDS)
     shingles, _, _, ahead = texts.windows(hashes, before, size)
     owner = np.repeat(np.arange(len(values)), np.diff(ahead))
-    order = np.lexsort((shingles, owner) if rank is None else (shingles, rank(shingles), owner))
+    order = _ordered(shingles if rank is None else rank(shingles), owner)
     shingles, owner = shingles[order], owner[order]
     new = np.ones(len(order), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
@@ -142,10 +149,11 @@ def _first_shingles(rows: DataFrame, ranks: Broadcast, size: int, percent: int)
         seen: set[int] = set()
 
         def rank(shingles):
+            """Half the hash, or more than that by frequency: one order for all sets."""
             if not len(hashes):
-                return np.zeros(len(shingles), np.int64)
+                return shingles >> np.uint64(1)
             at = np.minimum(np.searchsorted(hashes, shingles), len(hashes) - 1)
-            return np.where(hashes[at] == shingles, places[at], 0)
+            return np.where(hashes[at] == shingles, places[at].astype(np.uint64) + np.uint64(2**63), shingles >> np.uint64(1))
 
         def choose(values):
             shingles, _, ahead = _shingles(values, size, rank)
@@ -195,7 +203,7 @@ def _verified(pairs: DataFrame, whole: Callable[[DataFrame], DataFrame], size: i
         def similar(values):
             both = [x for pair in values for x in pair]
             shingles, owner, ahead = _shingles(both, size)
-            order = np.lexsort((shingles, owner // 2))
+            order = _ordered(shingles, owner // 2)
             shingles, pair = shingles[order], owner[order] // 2
             common = np.bincount(pair[1:][(shingles[1:] == shingles[:-1]) & (pair[1:] == pair[:-1])], minlength=len(values))
             return ((100 + percent) * common >= percent * np.diff(ahead).reshape(-1, 2).sum(axis=1),)
