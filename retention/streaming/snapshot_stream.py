@@ -11,6 +11,9 @@ watermark, bounded by accounts and windows rather than by time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +65,26 @@ def _paths(spark: SparkSession, job: str, data_dir: str) -> str:
     return lake.workspace(spark, f"{job}-v{STATE_VERSION}", data_dir)
 
 
+def distinct_messages(stream: DataFrame) -> DataFrame:
+    """The first delivery of each snapshot_id.
+
+    Spark sends all deliveries of an id to the task that keeps its state. Each
+    task that reads the feed therefore drops its own repeats first, so a message
+    delivered any number of times arrives there once per reading task.
+    """
+
+    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            new = []
+            for snapshot_id in batch.column("snapshot_id").to_pylist():
+                new.append(snapshot_id not in seen)
+                seen.add(snapshot_id)
+            yield batch.filter(pa.array(new, pa.bool_()))
+
+    return stream.mapInArrow(first_deliveries, stream.schema).dropDuplicates(["snapshot_id"])
+
+
 # --- ingest -----------------------------------------------------------------
 
 def unusable_message():
@@ -75,7 +98,7 @@ def unusable_message():
 def start_ingest(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each new snapshot_id once to ``out``/snapshots and each
     unusable message once to ``out``/quarantine."""
-    stream = stream_table(spark, data_dir, FEED, FILES_PER_BATCH).dropDuplicates(["snapshot_id"])
+    stream = distinct_messages(stream_table(spark, data_dir, FEED, FILES_PER_BATCH))
 
     def handle(batch: DataFrame, batch_id: int):
         batch = batch.withColumn("_bad", unusable_message()).persist()
@@ -101,7 +124,7 @@ def best_snapshot_per_account(stream: DataFrame) -> DataFrame:
     snapshot_id) and its count of distinct snapshot_ids."""
     others = [c for c in SNAPSHOT_COLUMNS if c not in _ORDER and c != KEY]
     return (
-        stream.dropDuplicates(["snapshot_id"])
+        distinct_messages(stream)
         .where(F.col(KEY).isNotNull())
         .groupBy(KEY)
         .agg(F.max(F.struct(*_ORDER, *others)).alias("s"), F.count(F.lit(1)).alias("versions"))
@@ -238,9 +261,9 @@ def account_hours(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_windows(spark: SparkSession, data_dir: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    feed = stream_table(spark, data_dir, FEED, FILES_PER_BATCH).select("snapshot_id", "snapshot_at", "collector", KEY)
     stream = (
-        stream_table(spark, data_dir, FEED, FILES_PER_BATCH)
-        .dropDuplicates(["snapshot_id"])
+        distinct_messages(feed)
         .groupBy(F.window("snapshot_at", "1 hour").start.alias("window_start"), "collector", KEY)
         .agg(F.count(F.lit(1)).alias("messages"))
     )

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from retention.plans.training import saved_model, scored_latest_snapshots
 from retention.sources import lake
+from retention.sources.schemas import SNAPSHOT_SCHEMA
 from retention.sources.tables import read_table
 from retention.streaming import snapshot_stream as ss
 from tests.conftest import data_dirs, rows
@@ -39,6 +40,12 @@ def _split_feed(src: str, parts: int) -> list[str]:
     return folder, files
 
 
+def test_a_message_delivered_thousands_of_times_counts_once(spark):
+    one, two = read_table(spark, data_dirs()[0], "account_snapshots").dropDuplicates(["snapshot_id"]).orderBy("snapshot_id").limit(2).collect()
+    feed = spark.createDataFrame([one] * 5000 + [two] + [one] * 5000, SNAPSHOT_SCHEMA).repartition(4)
+    assert sorted(ss.distinct_messages(feed).collect()) == [one, two]
+
+
 def test_restart_continues_without_loss_or_duplicates(spark):
     src = data_dirs()[0]
     folder, files = _split_feed(src, 3)
