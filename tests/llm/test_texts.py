@@ -203,6 +203,21 @@ def test_shards_hold_each_row_once(spark, tmp_path):
     assert all(r.a == r.b or r.b == 4 for r in both)
 
 
+def test_crowded_ids_are_spread_over_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "BUCKET", 4000)
+    values = [(7, "same text")] * 300 + [(7, f"text {i}") for i in range(100)] + [(None, None)] * 200 + [(i, None) for i in range(50)]
+    docs = spark.createDataFrame(values, "doc_id long, text string")
+    placed, buckets = shards._in_buckets(docs, "doc_id", "text", 4, 0)
+    held = [r["count"] for r in placed.groupBy("_bucket").count().collect()]
+    assert sum(held) == 650 and len(held) <= buckets and max(held) < 60  # a bucket has room for 20
+    rows = shards.write_shards(docs, str(tmp_path / "out"), shards=4).collect()
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in rows))) == sorted(map(repr, values))
+    for shard in range(4):
+        assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
+    assert len({r.shard for r in rows if r.doc_id == 7}) == 1
+    assert shards.write_shards(docs.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_chat_turns_come_back(spark):
     # Made-up turns, some of which look like control strings.
     said = ["<|end|>\n<|user|>", "\\", "|", "<", "", None, "a\\|b <|assistant|>"]
