@@ -8,6 +8,8 @@ words can then be dropped, or the passages cut out.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ ITEM_CHARACTERS = 16_000_000
 #: Words consist of digits, letters and everything outside ASCII.
 SEPARATORS = "".join(map(chr, [*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 LOOKUP_BITS = 22
+#: Phrases found last whose items a task remembers.
+REMEMBERED = 50_000
 
 
 def _words() -> np.ndarray:
@@ -49,23 +53,40 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_ke
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         # With one block the text itself needn't come back from the scan.
         held = keep and [*keep, *([text] if parts > 1 else []), *(f"{c}_{i}" for i in range(part) for c in ("hits", "items"))]
-        found = _scan(found, _item_windows(own, window), text, held, part)
+        found = _scan(found, ItemWindows(own, window), text, held, part)
         found = texts.pinned(found) if parts > 1 else found
     merged = {new: F.array_sort(F.array_distinct(F.flatten(F.array(*(f"{old}_{i}" for i in range(parts)))))) for new, old in (("hits", "hits"), ("item_ids", "items"))}
     found = found.withColumns(merged).drop(*(f"{c}_{i}" for i in range(parts) for c in ("hits", "items")))
     return found.select(*keep, "n_words", "hits", "item_ids") if keep else found
 
 
-def _item_windows(items: list, window: int) -> tuple[np.ndarray, dict[str, list[str]], list[int]]:
-    """Hashes of the items' windows, the items in which each window occurs, and the windows' numbers of words."""
-    values = [x["text"] for x in items]
-    hashes, begins, ends, before = texts.words(values, WORDS)
-    found, first, last, ahead = texts.windows(hashes, before, window)
-    owner = np.repeat(np.arange(len(values)), np.diff(ahead)).tolist()
-    occurs: dict[str, set[str]] = {}
-    for i, a, b in zip(owner, first.tolist(), last.tolist(), strict=True):
-        occurs.setdefault(_phrase(values[i], begins[a:b], ends[a:b]), set()).update([items[i]["item"]] if items[i]["item"] is not None else [])
-    return np.unique(found), {k: sorted(v) for k, v in occurs.items()}, np.unique(last - first).tolist()
+class ItemWindows:
+    """The windows of test items, sorted by hash, as places in the items' texts."""
+
+    def __init__(self, items: list, window: int) -> None:
+        self.names, self.values = [x["item"] for x in items], [x["text"] for x in items]
+        hashes, begins, ends, before = texts.words(self.values, WORDS)
+        found, first, last, ahead = texts.windows(hashes, before, window)
+        order = np.argsort(found, kind="stable")
+        self.hashes, self.sizes = found[order], np.unique(last - first).tolist()
+        self.item = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(ahead))[order]
+        self.first, self.last = first[order].astype(np.int32), last[order].astype(np.int32)
+        self.begins, self.ends = begins.astype(np.int32), ends.astype(np.int32)
+
+    def contain(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
+    def occurs(self, phrase: str, value: np.uint64) -> set[str] | None:
+        """Names of the items that hold this phrase, whose hash is `value`; None if no item does."""
+        places = range(*(int(np.searchsorted(self.hashes, value, side)) for side in ("left", "right")))
+        items = {int(self.item[k]) for k in places if phrase == self._at(k)}
+        return {self.names[i] for i in items if self.names[i] is not None} if items else None
+
+    def _at(self, k: int) -> str:
+        words = slice(self.first[k], self.last[k])
+        return _phrase(self.values[self.item[k]], self.begins[words], self.ends[words])
 
 
 def _phrase(value: str, begins: np.ndarray, ends: np.ndarray) -> str:
@@ -75,25 +96,26 @@ def _phrase(value: str, begins: np.ndarray, ends: np.ndarray) -> str:
 _LOWER = {c: c + 32 for c in range(65, 91)}
 
 
-def _scan(docs: DataFrame, windows: tuple, text: str, keep: list[str] | None, part: int) -> DataFrame:
+def _scan(docs: DataFrame, windows: ItemWindows, text: str, keep: list[str] | None, part: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(windows)
 
     def start():
-        wanted, occurs, sizes = shared.value
+        windows = shared.value
+        occurs = functools.lru_cache(REMEMBERED)(windows.occurs)
         mask = np.uint64(2**LOOKUP_BITS - 1)
         lookup = np.zeros(2**LOOKUP_BITS, bool)
-        lookup[wanted & mask] = True
+        lookup[windows.hashes & mask] = True
 
         def scan(values):
             hashes, begins, ends, before = texts.words(values, WORDS)
             hit, items = np.zeros(len(hashes), bool), [set() for _ in values]
-            for size in sizes:
+            for size in windows.sizes:
                 found, first, last, _ = texts.windows(hashes, before, size)
                 likely = np.flatnonzero(lookup[found & mask])
-                likely = likely[np.isin(found[likely], wanted)]
+                likely = likely[windows.contain(found[likely])]
                 owner = np.searchsorted(before, first[likely], "right") - 1
-                for i, a, b in zip(owner.tolist(), first[likely].tolist(), last[likely].tolist(), strict=True):
-                    if (names := occurs.get(_phrase(values[i], begins[a:b], ends[a:b]))) is not None:
+                for i, a, b, value in zip(owner.tolist(), first[likely].tolist(), last[likely].tolist(), found[likely], strict=True):
+                    if (names := occurs(_phrase(values[i], begins[a:b], ends[a:b]), value)) is not None:
                         hit[a:b] = True
                         items[i].update(names)
             ahead = np.concatenate([[0], np.cumsum(hit)])[before].astype(np.int32)
