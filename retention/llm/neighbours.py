@@ -21,8 +21,9 @@ from retention.llm import texts
 TRAINING_VECTORS, ANCHORS = 20_000, 4096
 #: Lists at most; there are about as many as the root of the number of vectors.
 LISTS = 1024
-#: Share of the lists that a query is compared with. Vectors without clusters need a large one.
-PROBED = 0.65
+#: Share of its nearest neighbours that a query's lists must hold, measured on some training vectors. The
+#: fewest lists that do are probed: few where vectors have clusters, many where they have none.
+HELD, MEASURED = 0.97, 1000
 #: Vectors that a query is compared with, at least, about; smaller tables are compared whole.
 COMPARED = 2000
 #: Vectors of a list that one task holds at once, about.
@@ -37,7 +38,7 @@ ROUNDING = 4e-6
 class Index:
     """Centroids, a rotation, and anchors: some vectors with their ids."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, count: int) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, count: int, held: float = HELD) -> None:
         rng = np.random.default_rng(0)
         size = vectors.shape[1]
         self.rotation = np.linalg.qr(rng.normal(size=(size, size)))[0].astype(np.float32)
@@ -51,6 +52,18 @@ class Index:
             sizes = np.bincount(nearest, minlength=lists)
             self.centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
         self.anchor_lists = self.order(self.anchors, 1)[:, 0]
+        self.probed = self._lists_needed(vectors, held)
+
+    def _lists_needed(self, vectors: np.ndarray, held: float, k: int = 10) -> int:
+        """Lists, nearest first, that hold this share of the k nearest training vectors, on average. Copies count once."""
+        vectors = np.random.default_rng(1).permutation(np.unique(vectors, axis=0))
+        asked = vectors[:MEASURED]
+        own, turn = self.order(vectors, 1)[:, 0], np.empty((len(asked), len(self.centroids)), np.int64)
+        np.put_along_axis(turn, self.order(asked, len(self.centroids)), np.arange(len(self.centroids))[None], axis=1)
+        away = squares(asked, vectors)
+        np.fill_diagonal(away, np.inf)
+        near = np.argpartition(away, min(k, len(vectors) - 1), axis=1)[:, :k]
+        return int(np.quantile(np.take_along_axis(turn, own[near], axis=1), held, method="higher")) + 1
 
     def order(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The nearest `count` lists of each vector."""
@@ -93,7 +106,7 @@ def usable(vector: str):
     return F.expr(f"{vector} is not null and size({vector}) > 0 and forall({vector}, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists({vector}, x -> x <> 0)")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding", probed: float = PROBED) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding", held: float = HELD) -> DataFrame:
     """The k nearest vectors found for each query: query_id, rank (from 1), key and score, the Euclidean distance.
 
     `queries` has the same columns as `vectors`; a query's own key is no
@@ -113,9 +126,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     sample = texts.sample_of(rows, "id", TRAINING_VECTORS).orderBy(F.xxhash64("id")).limit(TRAINING_VECTORS).toArrow()
     if not len(sample):
         sample = rows.orderBy("id").limit(TRAINING_VECTORS).toArrow()
-    index = vectors.sparkSession.sparkContext.broadcast(Index(np.asarray(sample["id"]), _matrix(sample["vector"].combine_chunks(), length["n"]), length["count"]))
+    index = vectors.sparkSession.sparkContext.broadcast(Index(np.asarray(sample["id"]), _matrix(sample["vector"].combine_chunks(), length["n"]), length["count"], held))
     lists = len(index.value.centroids)
-    probes = min(lists, int(np.ceil(lists * max(probed, COMPARED / length["count"]))))
+    probes = min(lists, max(index.value.probed, int(np.ceil(lists * COMPARED / length["count"]))))
     kind = rows.schema["id"].dataType.simpleString()
 
     def place(count, with_bound):

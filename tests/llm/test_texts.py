@@ -292,6 +292,14 @@ def test_neighbours_recall_when_lists_are_skipped(spark, monkeypatch):
     test_neighbours_recall(spark, 400)
 
 
+def test_few_lists_are_probed_where_vectors_have_clusters():
+    rng = np.random.default_rng(6)
+    spread = rng.normal(size=(3000, 32)).astype(np.float32)
+    clustered = (spread[:40] * 5)[rng.integers(0, 40, 3000)] + spread * 0.1
+    few, many = (neighbours.Index(np.arange(3000), v, 3000) for v in (clustered, spread))
+    assert few.probed < len(few.centroids) // 4 < len(many.centroids) // 2 < many.probed
+
+
 def test_neighbours_among_copies_of_long_vectors(spark):
     vectors = np.random.default_rng(3).normal(size=(80, 64)).astype(np.float32) * 4
     frame = spark.createDataFrame([(100 * i + copy, v.tolist()) for i, v in enumerate(vectors) for copy in range(12)], "vec_id long, embedding array<float>")
