@@ -10,6 +10,7 @@ half, or as much lower as it takes to find a given share of those.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
 
@@ -28,6 +29,8 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "network")
 #: A candidate is a run of these characters, at least so long, with a letter and a digit.
 CANDIDATE_CHARACTERS, CANDIDATE_LENGTH = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 16
+#: Words and numbers, of which tokens that are no secrets consist; and ordinary words taken for each finding.
+PLAIN, WORD, ORDINARY = re.compile("[A-Z]?[a-z]{1,15}|[A-Z]{1,15}|[0-9]+"), re.compile(r"\b\w+"), 3
 #: What the network reads at once: characters before a place in the candidate, and from there on.
 BEFORE, AFTER = 20, 44
 #: Windows of a candidate that are read together, and characters of all candidates that are, about.
@@ -147,8 +150,18 @@ class Network:
         self.threshold = min(0.5, float(scores[int((1 - RECALL) * len(scores))]))
 
 
+def is_plain(token: str) -> bool:
+    """Whether a long token is made of words and numbers only, like order-2024-000117 or docs/Getting-started."""
+    return all(PLAIN.fullmatch(piece) for piece in re.split("[+/_=-]+", token) if piece)
+
+
 def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Findings with their surroundings and label: 1 for the values that rules find, 0 for other long tokens."""
+    """Findings with their surroundings, label and kind: 1 for the values that rules find, 0 for what is surely none.
+
+    The latter are long tokens made of words and numbers, and some ordinary words
+    of the texts with findings. Other long tokens may be secrets that no rule
+    knows, so they have no label and are left out.
+    """
 
     def start():
         def find(values=None):
@@ -157,20 +170,25 @@ def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
             out = []
             for value, runs in zip(values, long_tokens(values), strict=True):
                 known = rule_spans(value or "", bool(runs))
-                out += [(surroundings(value, value.find(ASSIGN.match(value, a)[2], a) if kind == "assign" else a), 1) for kind, a, _ in known]
-                out += [(surroundings(value, a), 0) for a, b in runs if not any(x < b and a < y for _, x, y in known)]
+                out += [(surroundings(value, value.find(ASSIGN.match(value, a)[2], a) if kind == "assign" else a), 1, kind) for kind, a, _ in known]
+                free = lambda a, b: not any(x < b and a < y for _, x, y in known)
+                out += [(surroundings(value, a), 0, None) for a, b in runs if free(a, b) and is_plain(value[a:b])]
+                if known:
+                    places = random.Random(len(value)).choices(range(len(value)), k=ORDINARY * len(known))
+                    words = [m for place in places if (m := WORD.search(value, place, place + 200)) and free(m.start(), m.start() + AFTER)]
+                    out += [(surroundings(value, m.start()), 0, None) for m in words]
             # Again with what comes before another finding, so that the token itself counts, not only what announces it.
-            out += [(other[:BEFORE] + own[BEFORE:], label) for (own, label), (other, _) in zip(out, out[-1:] + out[:-1], strict=True)]
+            out += [(other[:BEFORE] + own[BEFORE:], *label) for (own, *label), (other, *_) in zip(out, out[-1:] + out[:-1], strict=True)]
             return tuple(zip(*out, strict=True)) if out else None
 
         return find
 
-    return texts.gather_texts(docs.select(text), "found string, label int", start)
+    return texts.gather_texts(docs.select(text), "found string, label int, kind string", start)
 
 
 def train(findings: DataFrame) -> Network | None:
     """A network for rows of `found`, as `surroundings` gives it, and `label`; None without 10 findings of each label."""
-    rows = findings.where("found is not null and label is not null").distinct().orderBy(F.xxhash64("found"), "label").limit(TRAINING_FINDINGS).collect()
+    rows = findings.where("found is not null and label is not null").select("found", "label").distinct().orderBy(F.xxhash64("found"), "label").limit(TRAINING_FINDINGS).collect()
     labels = np.array([r["label"] for r in rows])
     if len(rows) < 20 or min(labels.sum(), (1 - labels).sum()) < 10:
         return None
@@ -184,6 +202,17 @@ def train(findings: DataFrame) -> Network | None:
     return network
 
 
+def recall_on_unknown(findings: DataFrame, kind: str) -> float | None:
+    """Share of the findings of one kind that a network trained on the other kinds alone takes for secrets.
+
+    This tells how well it knows secrets for which there is no rule. None if it
+    can't be trained or there is no such finding.
+    """
+    network = train(findings.where(~F.col("kind").eqNullSafe(kind)))
+    rows = findings.where(F.col("kind") == kind).select("found").distinct().orderBy(F.xxhash64("found")).limit(TRAINING_FINDINGS).collect()
+    return float((network.probability([r["found"] for r in rows]) >= network.threshold).mean()) if network and rows else None
+
+
 def _batches(pieces: Iterable[tuple[tuple, str]]) -> Iterator[list[tuple[tuple, str]]]:
     """Pieces in lists of about READ characters."""
     held, size = [], 0

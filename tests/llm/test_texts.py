@@ -251,6 +251,20 @@ def test_network_tells_keys_from_numbers(spark):
     assert np.mean((scores >= network.threshold) == [r.label == 1 for r in other]) >= 0.95
 
 
+def test_network_knows_keys_for_which_it_has_no_rule(spark):
+    # Made-up keys. Access keys are held back from training; tokens that may be secrets have no label.
+    rng = random.Random(9)
+    key = lambda letters, size: "".join(rng.choice(letters) for _ in range(size))
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    values = [f"{a} token = {key(mixed, 24)} {b} AKIA{key(mixed, 20)} {a} docs/Getting-started-2024 {b}" for a, b in itertools.pairwise(sentences(11, 120, 12))]
+    findings = secrets.labelled_findings(documents(spark, values + ODD))
+    assert {r.kind for r in findings.collect()} == {"assign", "access", None}
+    assert secrets.recall_on_unknown(findings, "access") >= 0.9 and secrets.recall_on_unknown(findings, "hex") is None
+    assert [secrets.is_plain(x) for x in ("order-2024-000117", "docs/Getting-started", "MAX_VALUE=10", "a1b2c3d4e5f6a7b8", "x/9fK2")] == [True, True, True, False, False]
+    unknown = secrets.labelled_findings(documents(spark, ["see k9X2mQ7vLp4Tz8Rw1 here"])).collect()
+    assert unknown == []
+
+
 def test_network_reads_whole_candidates(spark, monkeypatch):
     # Made-up keys, the network knows one by the letters "zq".
     network = secrets.Network()
