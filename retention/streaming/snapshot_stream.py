@@ -69,20 +69,18 @@ def distinct_messages(stream: DataFrame) -> DataFrame:
     """The first delivery of each snapshot_id.
 
     Spark sends all deliveries of an id to the task that keeps its state. Each
-    task that reads the feed therefore drops its own repeats first, so a message
-    delivered any number of times arrives there once per reading task.
+    task that reads the feed therefore drops the repeats within each Arrow batch
+    first, so a message delivered any number of times arrives there once per
+    batch. No ids are kept between batches: memory does not grow with the feed.
     """
+    return stream.mapInArrow(first_deliveries, stream.schema).dropDuplicates(["snapshot_id"])
 
-    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            new = []
-            for snapshot_id in batch.column("snapshot_id").to_pylist():
-                new.append(snapshot_id not in seen)
-                seen.add(snapshot_id)
-            yield batch.filter(pa.array(new, pa.bool_()))
 
-    return stream.mapInArrow(first_deliveries, stream.schema).dropDuplicates(["snapshot_id"])
+def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with the first row of each of its snapshot_ids."""
+    for batch in batches:
+        rows = pa.table({"id": batch.column("snapshot_id"), "row": pa.array(range(batch.num_rows), pa.int64())})
+        yield batch.take(rows.group_by("id").aggregate([("row", "min")])["row_min"].combine_chunks())
 
 
 # --- ingest -----------------------------------------------------------------

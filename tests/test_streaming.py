@@ -1,7 +1,9 @@
 import os
 import shutil
 import tempfile
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -155,3 +157,17 @@ def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
             job(spark, folder)
         monkeypatch.setattr(lake, "add_batch", write)
         assert_same(job(spark, folder), sql, src)
+
+
+def test_reading_tasks_keep_no_ids_between_batches():
+    def held_after(batches: int) -> int:
+        feed = (pa.record_batch({"snapshot_id": list(range(i * 5000, i * 5000 + 5000)) * 2}) for i in range(batches))
+        tracemalloc.start()
+        try:
+            deliveries = ss.first_deliveries(feed)
+            assert all(next(deliveries).num_rows == 5000 for _ in range(batches))
+            return tracemalloc.get_traced_memory()[0]
+        finally:
+            tracemalloc.stop()
+
+    assert held_after(40) < held_after(4) + 1_000_000
