@@ -1,9 +1,12 @@
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from retention.operators import features as fc
 from retention.operators import models as ml
+from retention.operators import sampling
 from retention.plans import modelling as mp
 from retention.plans.sampling import prepared_test, prepared_train
 from tests.conftest import data_dirs, rows
@@ -81,3 +84,28 @@ def test_votes_count_the_three_voters(spark, d):
     assert vote.count() == prepared_test(spark, d).count()
     dist = {r["votes"]: r["count"] for r in vote.groupBy("votes").count().collect()}
     assert set(dist) <= {0, 1, 2, 3}
+
+
+def test_tasks_of_a_fit_follow_the_training_rows(spark, d):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert prepared_train(spark, d).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [0, 30_000, 160_000, 1_600_000, 9_600_000]
+    assert [sampling.learning_tasks(n) for n in sizes] == [1, 1, 8, 12, 24]
+
+
+def test_cross_validation_equals_sparks(spark):
+    made = [(i, float(i % 3 == 0), Vectors.dense(i % 3 + i % 5, i % 7, 1.0 + i % 2)) for i in range(400)]
+    train = mp.with_folds(spark.createDataFrame(made, ["account_id", "label", "indexed_features"])).persist()
+    nb = ml.naive_bayes("indexed_features")
+    grid = ParamGridBuilder().addGrid(nb.smoothing, [0.5, 1.0, 200.0]).build()
+    got = mp.cross_validated(train, {"NB": (nb, grid)})["NB"]
+    theirs = CrossValidator(
+        estimator=nb, estimatorParamMaps=grid, evaluator=mp.f1_evaluator(), foldCol="fold", numFolds=mp.FOLDS
+    ).fit(train)
+    train.unpersist()
+    assert got.means == pytest.approx(theirs.avgMetrics, abs=1e-12)
+    assert got.best_model.theta.toArray() == pytest.approx(theirs.bestModel.theta.toArray())
+    assert [len(fold) for fold in got.sub_models] == [3] * mp.FOLDS
