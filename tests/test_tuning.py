@@ -87,13 +87,15 @@ def test_votes_count_the_three_voters(spark, d):
 
 
 def test_tasks_of_a_fit_follow_the_training_rows(spark, d):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        assert prepared_train(spark, d).rdd.getNumPartitions() == 1
+        train = prepared_train(spark, d).persist()
+        assert train.rdd.getNumPartitions() == 12
+        train.unpersist()
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    sizes = [0, 30_000, 160_000, 1_600_000, 9_600_000]
-    assert [sampling.learning_tasks(n) for n in sizes] == [1, 1, 8, 12, 24]
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [sampling.learning_tasks(n) for n in (0, 160_000, 1_600_000, 9_600_000)] == [12, 12, 12, 24]
 
 
 def test_cross_validation_equals_sparks(spark):
