@@ -111,3 +111,16 @@ def test_cross_validation_equals_sparks(spark):
     assert got.means == pytest.approx(theirs.avgMetrics, abs=1e-12)
     assert got.best_model.theta.toArray() == pytest.approx(theirs.bestModel.theta.toArray())
     assert [len(fold) for fold in got.sub_models] == [3] * mp.FOLDS
+
+
+def test_fits_side_by_side_have_fewer_tasks_each(spark, d):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        train, _, _ = mp.vectorized(spark, d, many_fits=True)
+        assert train.rdd.getNumPartitions() == 6
+        assert train.count() == prepared_train(spark, d).count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [sampling.shared_learning_tasks(n) for n in (0, 160_000, 1_600_000, 9_600_000)] == [6, 6, 12, 24]
+    assert [mp.fits_at_once(tasks) for tasks in (1, 6, 12, 24, 100)] == [12, 8, 4, 2, 2]
