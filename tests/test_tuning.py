@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
@@ -124,3 +126,21 @@ def test_fits_side_by_side_have_fewer_tasks_each(spark, d):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert [sampling.shared_learning_tasks(n) for n in (0, 160_000, 1_600_000, 9_600_000)] == [6, 6, 12, 24]
     assert [mp.fits_at_once(tasks) for tasks in (1, 6, 12, 24, 100)] == [12, 8, 4, 2, 2]
+
+
+def test_refit_without_a_choice_does_not_wait_for_folds(spark):
+    made = [(i, float(i % 3 == 0), Vectors.dense(i % 3 + i % 5, 1.0)) for i in range(200)]
+    train = mp.with_folds(spark.createDataFrame(made, ["account_id", "label", "indexed_features"]).coalesce(1)).persist()
+    refitted = threading.Event()
+
+    class Estimator:
+        def fit(self, rows, params):
+            if rows is train:
+                refitted.set()
+            else:
+                assert refitted.wait(60), "the folds were fitted first"
+            return ml.naive_bayes("indexed_features").fit(rows, params)
+
+    got = mp.cross_validated(train, {"NB": (Estimator(), [{}])})["NB"]
+    train.unpersist()
+    assert got.best == 0 and len(got.sub_models) == mp.FOLDS
